@@ -22,7 +22,7 @@ def _fail(message: str, text: Column) -> Column:
 
 
 def workbook_amount(text: Column, profile: str = "panel", sign: str = "keep",
-                    on_error: str = "raise") -> Column:
+                    on_error: str = "raise", guard: Column | None = None) -> Column:
     """Parse a workbook amount such as ``$1,200.5`` or ``(35.0)``.
 
     Missing-value tokens give null.  A leading minus or enclosing parentheses
@@ -30,6 +30,11 @@ def workbook_amount(text: Column, profile: str = "panel", sign: str = "keep",
     commas, parentheses and minus signs (and apostrophes for ``macro``) the
     rest must be a decimal number; otherwise the expression raises, or gives
     null with ``on_error="null"``.
+
+    ``guard`` limits the raise to rows where it holds.  Pass a column that
+    comes from the other side of the join that selects the cells to parse:
+    the optimizer may push filters on the parsed value below that join, and
+    the guard keeps the check from firing on cells the join would drop.
     """
     if profile not in _DELETED:
         raise ValueError(f"unknown amount profile {profile!r}")
@@ -40,15 +45,19 @@ def workbook_amount(text: Column, profile: str = "panel", sign: str = "keep",
     magnitude = F.when(body.rlike(_DECIMAL), body.cast("double"))
     signed = F.when(negative & F.lit(sign == "keep"), -magnitude).otherwise(magnitude)
     bad = _fail(f"not a {profile} amount: ", text) if on_error == "raise" else F.lit(None).cast("double")
+    if guard is not None and on_error == "raise":
+        bad = F.when(guard, bad)
     return (F.when(text.isNull() | t.isin(MISSING_TOKENS), F.lit(None).cast("double"))
             .when(magnitude.isNotNull(), signed)
             .otherwise(bad))
 
 
-def energy_amount(text: Column, on_error: str = "raise") -> Column:
+def energy_amount(text: Column, on_error: str = "raise", guard: Column | None = None) -> Column:
     """Utility CSV value: commas deleted, trimmed; empty or ``-`` is null; sign kept."""
     t = strip_ws(F.regexp_replace(text, ",", ""))
     bad = _fail("not a number: ", text) if on_error == "raise" else F.lit(None).cast("double")
+    if guard is not None and on_error == "raise":
+        bad = F.when(guard, bad)
     return (F.when(text.isNull() | t.isin("", "-"), F.lit(None).cast("double"))
             .when(t.rlike(_SIGNED_NUMBER), t.cast("double"))
             .otherwise(bad))

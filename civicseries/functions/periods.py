@@ -58,13 +58,14 @@ def _two_digit_year(text: Column) -> Column:
     return F.when(short & (y < 80), y + 2000).when(short, y + 1900).otherwise(y)
 
 
-def price_label_date(label: Column, strict: bool = False) -> Column:
+def price_label_date(label: Column, strict: bool = False, guard: Column | None = None) -> Column:
     """Month of a price-sheet label: ``ene-84`` style, or a ``yyyy-MM-...`` timestamp.
 
     The first Spanish abbreviation found (in calendar order) gives the month and
     the text after the hyphen the year; two-digit years below 80 are 20xx.
     Otherwise the first two hyphen fields are year and month.  Overrides map
-    known stand-in labels.  With ``strict`` an unreadable label raises.
+    known stand-in labels.  With ``strict`` an unreadable label raises, only
+    where ``guard`` holds when one is given (see ``workbook_amount``).
     """
     low = F.lower(label)
     month = None
@@ -82,7 +83,10 @@ def price_label_date(label: Column, strict: bool = False) -> Column:
     for text, (y, m) in PRICE_LABEL_OVERRIDES.items():
         parsed = F.when(label == F.lit(text), F.make_date(F.lit(y), F.lit(m), F.lit(1))).otherwise(parsed)
     if strict:
-        parsed = F.when(parsed.isNull() & label.isNotNull(),
+        fails = parsed.isNull() & label.isNotNull()
+        if guard is not None:
+            fails = fails & guard
+        parsed = F.when(fails,
                         F.raise_error(F.concat(F.lit("unreadable month label: "), label)).cast("date")
                         ).otherwise(parsed)
     return parsed

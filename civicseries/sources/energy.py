@@ -51,4 +51,4 @@ def energy_long(lines: DataFrame, on_error: str = "raise") -> DataFrame:
     head = headers(lines).where(F.col("pos") > 0).select("path", "pos", "metric")
     joined = rows.where(F.col("pos") > 0).join(head, ["path", "pos"])
     return joined.select("path", "mes", energy_date(F.col("mes")).alias("date"), "metric",
-                         energy_amount(F.col("col"), on_error).alias("value"))
+                         energy_amount(F.col("col"), on_error, guard=F.col("metric").isNotNull()).alias("value"))
