@@ -12,6 +12,7 @@ from civicseries.functions.names import agency_slug, strip_ws
 from civicseries.functions.periods import fiscal_year, period_label
 from civicseries.operators.fill import fill_months
 from civicseries.session import run_dir
+from civicseries.streaming.awards import run_stream, stream_paths
 from civicseries.sources.awards import (
     append_new_years, ingest_awards, read_award_actions, read_award_store, valid_awards,
 )
@@ -186,3 +187,21 @@ def add_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
         d, F.year(d).cast("int").alias("year"), F.month(d).cast("int").alias("month"),
         F.quarter(d).cast("int").alias("quarter"), fiscal_year(d, 7).alias("fiscal_july"),
         fiscal_year(d, 10).alias("fiscal_october"))
+
+
+# Columns returned by the streaming load.
+STREAM_COLUMNS = ["assistance_transaction_unique_key", "action_date", "fiscal_year", "federal_action_obligation",
+                  "awarding_agency_name", "recipient_name", "assistance_type_code"]
+
+
+def stream_award_extracts(spark: SparkSession, data_dir: str, glob: str = "award_actions*.parquet") -> DataFrame:
+    """Stream the landed award files into the typed store, then restart from the checkpoint.
+
+    The restart finds no new input and must leave the store unchanged.
+    Late rows (an action date in an earlier fiscal year) stay under their
+    stamped year.  Returns the store.
+    """
+    paths = stream_paths(run_dir(spark, "award_stream"))
+    for _ in range(2):
+        run_stream(spark, data_dir, glob, paths["store"], paths["quarantine"], paths["checkpoint"])
+    return spark.read.parquet(paths["store"]).select(*STREAM_COLUMNS)

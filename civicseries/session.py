@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +20,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Stores written by the load jobs live under it, so that every executor can
     read them back and so that lineage can be cut by a written table.  The
-    setting is read from the session; it is an error when it is unset.
+    setting is read from the session.  Only a local-mode session without one
+    gets a fresh folder of its own; on a cluster an unset folder is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for stores and checkpoints"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for stores and checkpoints")
+        path = tempfile.mkdtemp(prefix="civicseries-")
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
