@@ -57,7 +57,7 @@ def dedupe_labels(labels: DataFrame) -> DataFrame:
     base = labels.select(strip_ws(F.lower(F.col("name"))).alias("code"),
                          ledger_name(F.col("varlab")).alias("label")).dropDuplicates(["code", "label"])
     clash = F.size(F.collect_set("code").over(Window.partitionBy("label"))) > 1
-    named = base.withColumn("account", F.when(clash, F.concat_ws("_", "label", "code")).otherwise(F.col("label")))
+    named = base.withColumn("account", F.when(clash, F.concat("label", F.lit("_"), "code")).otherwise(F.col("label")))
     return named.groupBy("code").agg(F.min("account").alias("account"))
 
 

@@ -14,7 +14,7 @@ SPANISH_COMPONENTS = {"births": "nacimientos", "deaths": "muertes", "migration":
 
 def history_period_label(grain: F.Column, year, month, quarter, fiscal) -> F.Column:
     """Population-history period text: ``2020-3``, ``2020-q1``, ``2020``, fiscal year."""
-    return (F.when(grain == "monthly", F.concat_ws("-", year.cast("string"), month.cast("string")))
+    return (F.when(grain == "monthly", F.concat(year.cast("string"), F.lit("-"), month.cast("string")))
             .when(grain == "quarterly", F.concat(year.cast("string"), F.lit("-q"), quarter.cast("string")))
             .when(grain == "yearly", year.cast("string"))
             .when(grain == "fiscal", fiscal.cast("string")))
