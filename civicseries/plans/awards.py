@@ -134,6 +134,50 @@ def rank_award_categories(spark: SparkSession, data_dir: str,
     return totals.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def recipient_concentration(rows: DataFrame, top: int = 10) -> DataFrame:
+    """Share of each July-June fiscal year's obligations held by its ``top`` recipients.
+
+    ``rows`` are typed award rows with ``action_date``, ``recipient_name`` and
+    ``federal_action_obligation``.  Recipients are ranked by their exact
+    decimal sum, largest first, ties by name; rows without a recipient count
+    toward the year's total but are not ranked.  ``share`` is the recipient's
+    sum over the year's total (null when the total is 0) and
+    ``cumulative_share`` the share of ranks 1 to ``rank`` together.
+
+    Sums are combined map-side before any shuffle, so a recipient holding a
+    large part of all rows costs one partial sum per task; the rank filter
+    becomes a per-task group limit, so at most ``top`` rows per year and task
+    reach the final sort, and the per-year totals are a handful of rows that
+    adaptive execution broadcasts once their size is known.
+    """
+    if top < 1:
+        raise ValueError("top must be at least 1")
+    dated = _dated(rows).withColumn("fiscal_year", fiscal_year(F.col("action_date"), 7))
+    amount = F.coalesce(F.sum("federal_action_obligation"), F.lit(0))
+    by_recipient = (dated.where(F.col("recipient_name").isNotNull())
+                    .groupBy("fiscal_year", "recipient_name").agg(amount.alias("amount")))
+    order = Window.partitionBy("fiscal_year").orderBy(F.col("amount").desc(), F.col("recipient_name").asc())
+    leaders = by_recipient.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    totals = dated.groupBy("fiscal_year").agg(amount.alias("year_total"))
+    running = Window.partitionBy("fiscal_year").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    out = (leaders.join(totals, "fiscal_year")
+           .withColumn("cumulative", F.sum("amount").over(running)))
+    total = F.nullif(F.col("year_total").cast("double"), F.lit(0.0))
+    return out.select(
+        F.col("fiscal_year").cast("int").alias("fiscal_year"), F.col("rank").cast("int").alias("rank"),
+        "recipient_name", F.col("amount").cast("double").alias("federal_action_obligation"),
+        F.col("year_total").cast("double").alias("year_total"),
+        F.try_divide(F.col("amount").cast("double"), total).alias("share"),
+        F.try_divide(F.col("cumulative").cast("double"), total).alias("cumulative_share"))
+
+
+def award_recipient_concentration(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Share of obligations held by the ten largest recipients of each July-June fiscal year."""
+    rows = valid_awards(_raw(spark, data_dir),
+                        ["action_date", "recipient_name", "federal_action_obligation"])
+    return recipient_concentration(rows, top)
+
+
 def distinct_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agency menu: ``Total`` first, then each distinct agency slug in binary order."""
     slugs = (_raw(spark, data_dir).where(F.col("awarding_agency_name").isNotNull())

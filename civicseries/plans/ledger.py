@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicseries.functions.display import ledger_display
@@ -110,6 +110,35 @@ def account_series(long: DataFrame, names: DataFrame, side: str, metric: str, gr
                 .agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("value")))
 
 
+def account_shares(long: DataFrame) -> DataFrame:
+    """Each account's share of its side's published total per entity and July-June fiscal year.
+
+    ``long`` is the labelled ledger of ``labelled_accounts``.  ``amount`` sums
+    the account's non-null months; ``side_total`` sums the side's published
+    total (expenditures or revenues) over the fiscal year's months, nulls
+    skipped; ``share`` is their ratio, null when the total is 0 or missing.
+    Published totals include accounts the dictionary does not list, so the
+    shares of a side need not add up to one.  The totals reach each account
+    through a window over the already aggregated sums (tens of accounts per
+    entity, year and side), not through a join.
+    """
+    keys = ["entity", "fiscal_year", "side"]
+    sums = (long.groupBy("entity", fiscal_year(F.col("date"), 7).alias("fiscal_year"), "side", "account")
+                .agg(F.sum("amount").alias("amount")))
+    is_total = F.col("account").isin(list(L.TOTALS))
+    side_total = F.max(F.when(is_total, F.col("amount"))).over(Window.partitionBy(*keys))
+    return (sums.withColumn("side_total", side_total).where(~is_total)
+                .select("entity", F.col("fiscal_year").cast("int").alias("fiscal_year"), "side", "account",
+                        "amount", "side_total",
+                        F.try_divide(F.col("amount"), F.nullif(F.col("side_total"), F.lit(0.0))).alias("share")))
+
+
+def account_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each spending and revenue account in its side's published total, per entity and fiscal year."""
+    ledger, labels = _tables(spark, data_dir)
+    return account_shares(L.labelled_accounts(ledger, labels))
+
+
 def spending_series(spark: SparkSession, data_dir: str, metric: str = "expenditures",
                     grain: str = "monthly") -> DataFrame:
     """One spending account, or total expenditures, per entity and period."""

@@ -47,6 +47,8 @@ RAW_SCHEMA = T.StructType(
 )
 
 DIGEST = "_row_digest"
+# Free-text columns that run to thousands of characters.
+LONG_TEXT = {"award_description"}
 
 
 def read_award_actions(spark: SparkSession, path: str) -> DataFrame:
@@ -87,9 +89,14 @@ def valid_awards(raw: DataFrame, columns: list[str] | None = None, distinct: boo
     date_ok, amount_ok = _checks()
     checked = raw.where(date_ok & amount_ok)
     if distinct:
-        checked = checked.select(*[F.col(c) for c in set(columns) | {"action_date", "federal_action_obligation"}
-                                   if c in RAW_SCHEMA.fieldNames()], row_digest(raw).alias(DIGEST))
-        checked = checked.dropDuplicates([DIGEST])
+        wanted = set(columns) | {"action_date", "federal_action_obligation"}
+        keep = [c for c in RAW_SCHEMA.fieldNames() if c in wanted]
+        checked = checked.select(*keep, row_digest(raw).alias(DIGEST))
+        # Equal digests mean equal rows, so a narrow projection is de-duplicated by
+        # grouping on digest and kept columns: a hash aggregate that combines map-side.
+        # Keeping the first of each digest instead sorts every row, which only pays off
+        # when the long description rides along and would otherwise be a grouping key.
+        checked = checked.dropDuplicates([DIGEST]) if LONG_TEXT & wanted else checked.distinct()
     return checked.select(*_typed_projection(columns))
 
 
@@ -107,11 +114,14 @@ def ingest_awards(raw: DataFrame, store_path: str, quarantine_path: str) -> None
     """Write valid rows partitioned by ``fiscal_year`` and invalid rows to quarantine.
 
     Partitions are overwritten dynamically, so a rerun over the same input
-    leaves the store unchanged and other years untouched.
+    leaves the store unchanged and other years untouched.  The write follows
+    the de-duplicating shuffle, which spreads rows evenly by digest; each task
+    writes one file per fiscal year it holds, so no year, however large, is
+    funnelled through a single task.
     """
     spark = raw.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (valid_awards(raw).repartition("fiscal_year")
+    (valid_awards(raw)
         .write.mode("overwrite").partitionBy("fiscal_year").parquet(store_path))
     invalid_awards(raw).write.mode("overwrite").parquet(quarantine_path)
 
