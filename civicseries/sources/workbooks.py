@@ -1,0 +1,266 @@
+"""Workbook files (XLSX) decoded into the cell table the sheet jobs read.
+
+A workbook is a zip archive of XML parts.  ``read_workbook_cells`` lists the
+files with Spark's ``binaryFile`` source and decodes each one on an executor
+inside ``mapInPandas``; the result is one row per non-empty cell,
+``(path, sheet, row, col, text)``, where ``sheet`` is the 1-based position in
+the workbook's own sheet order (not the order of parts in the archive) and
+``row`` and ``col`` are 1-based.  Positions are explicit, so nothing
+downstream depends on the order in which rows arrive.
+
+Cell text:
+
+* shared and inline strings: the concatenated text runs (phonetic runs skipped);
+* numbers: the stored literal as written in the file (``101.0``, ``0``);
+* numbers with a date or time format: ``yyyy-MM-dd HH:mm:ss`` (1900 or 1904
+  date system, as the workbook declares);
+* booleans ``TRUE`` or ``FALSE``; errors and formula strings as stored.
+
+Each workbook is parsed incrementally, part by part, and cells are emitted in
+batches, so a task holds one workbook's shared strings and styles plus one
+batch of cells.  The ``binaryFile`` source packs files into input partitions by
+size, so many workbooks decode in parallel; a single file larger than 2 GB
+cannot be read as one binary value.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from urllib.parse import unquote, urlparse
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+CELL_SCHEMA = "path string, sheet int, row int, col int, text string"
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_OFFICE_DOCUMENT = "http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument"
+
+# Built-in number formats that display dates or times (ECMA-376 part 1, 18.8.30).
+DATE_FORMAT_IDS = frozenset(range(14, 23)) | {45, 46, 47}
+
+_BATCH = 50_000
+_REF = re.compile(r"^([A-Za-z]+)(\d+)$")
+
+
+def column_number(letters: str) -> int:
+    """1-based column number of a reference's letters: ``A`` is 1, ``AA`` is 27."""
+    n = 0
+    for ch in letters.upper():
+        n = n * 26 + (ord(ch) - 64)
+    return n
+
+
+def is_date_format(code: str) -> bool:
+    """True when a custom number format shows a date or time.
+
+    Quoted literals, escaped characters and bracketed colours or conditions
+    are ignored; any remaining d, m, y, h or s marks a date or time.
+    """
+    text = re.sub(r'"[^"]*"|\\.|\[(?!h\]|m\]|s\])[^\]]*\]', "", code, flags=re.IGNORECASE)
+    return re.search(r"[dmyhs]", text, flags=re.IGNORECASE) is not None
+
+
+def serial_text(value: float, date1904: bool = False) -> str:
+    """A date serial as ``yyyy-MM-dd HH:mm:ss`` (milliseconds shown only when present).
+
+    The 1900 system counts 1900-01-01 as day 1 and keeps the fictitious
+    1900-02-29 as day 60, so serials before 61 are shifted by one day.
+    """
+    if date1904:
+        base = datetime(1904, 1, 1)
+    else:
+        base = datetime(1899, 12, 30)
+        if value < 61:
+            value += 1
+    stamp = base + timedelta(milliseconds=round(value * 86_400_000))
+    text = stamp.strftime("%Y-%m-%d %H:%M:%S")
+    return text if stamp.microsecond == 0 else f"{text}.{stamp.microsecond // 1000:03d}"
+
+
+def _text_of(node: ET.Element) -> str:
+    """Text of a string item: its own ``t`` or the ``t`` of each rich-text run."""
+    parts = []
+    for child in node:
+        if child.tag == _MAIN + "t":
+            parts.append(child.text or "")
+        elif child.tag == _MAIN + "r":
+            t = child.find(_MAIN + "t")
+            if t is not None:
+                parts.append(t.text or "")
+    return "".join(parts)
+
+
+def _part(zf: zipfile.ZipFile, name: str) -> str | None:
+    name = name.lstrip("/")
+    return name if name in zf.NameToInfo else None
+
+
+def _rels(zf: zipfile.ZipFile, part: str) -> dict[str, str]:
+    """Relationship id -> target part of ``part``, resolved against its folder."""
+    folder, base = posixpath.split(part)
+    rels = _part(zf, posixpath.join(folder, "_rels", base + ".rels"))
+    if rels is None:
+        return {}
+    out = {}
+    for rel in ET.fromstring(zf.read(rels)).iter(_PKG_REL + "Relationship"):
+        target = rel.get("Target", "")
+        if rel.get("TargetMode") == "External":
+            continue
+        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join(folder, target))
+        out[rel.get("Id")] = path
+    return out
+
+
+def _workbook_part(zf: zipfile.ZipFile) -> str:
+    """The workbook part named by the package relationships (``xl/workbook.xml`` by default)."""
+    if _part(zf, "_rels/.rels") is not None:
+        for rel in ET.fromstring(zf.read("_rels/.rels")).iter(_PKG_REL + "Relationship"):
+            if rel.get("Type") == _OFFICE_DOCUMENT:
+                return rel.get("Target", "").lstrip("/")
+    return "xl/workbook.xml"
+
+
+def _shared_strings(zf: zipfile.ZipFile, part: str | None) -> list[str]:
+    if part is None:
+        return []
+    out = []
+    with zf.open(part) as f:
+        for _, el in ET.iterparse(f, events=("end",)):
+            if el.tag == _MAIN + "si":
+                out.append(_text_of(el))
+                el.clear()
+    return out
+
+
+def _date_styles(zf: zipfile.ZipFile, part: str | None) -> set[int]:
+    """Indexes of the cell formats (``cellXfs``) whose number format shows a date."""
+    if part is None:
+        return set()
+    root = ET.fromstring(zf.read(part))
+    custom = {}
+    fmts = root.find(_MAIN + "numFmts")
+    if fmts is not None:
+        for f in fmts.findall(_MAIN + "numFmt"):
+            custom[int(f.get("numFmtId"))] = f.get("formatCode", "")
+    dated = set()
+    xfs = root.find(_MAIN + "cellXfs")
+    if xfs is not None:
+        for i, xf in enumerate(xfs.findall(_MAIN + "xf")):
+            fid = int(xf.get("numFmtId", "0"))
+            if fid in custom:
+                if is_date_format(custom[fid]):
+                    dated.add(i)
+            elif fid in DATE_FORMAT_IDS:
+                dated.add(i)
+    return dated
+
+
+def _cell_text(c: ET.Element, strings: list[str], dated: set[int], date1904: bool) -> str | None:
+    kind = c.get("t", "n")
+    if kind == "inlineStr":
+        node = c.find(_MAIN + "is")
+        return None if node is None else _text_of(node)
+    v = c.find(_MAIN + "v")
+    raw = None if v is None else v.text
+    if raw is None:
+        return None
+    if kind == "s":
+        return strings[int(raw)]
+    if kind == "b":
+        return "TRUE" if raw.strip() in ("1", "true") else "FALSE"
+    if kind == "n" and int(c.get("s", "0")) in dated:
+        return serial_text(float(raw), date1904)
+    return raw
+
+
+def _sheet_cells(zf: zipfile.ZipFile, part: str, strings: list[str], dated: set[int],
+                 date1904: bool) -> Iterator[tuple[int, int, str]]:
+    """``(row, col, text)`` of every non-empty cell of one worksheet part."""
+    row_no, col_no = 0, 0
+    with zf.open(part) as f:
+        for event, el in ET.iterparse(f, events=("start", "end")):
+            if event == "start":
+                if el.tag == _MAIN + "row":
+                    r = el.get("r")
+                    row_no = int(r) if r else row_no + 1
+                    col_no = 0
+                continue
+            if el.tag == _MAIN + "c":
+                ref = _REF.match(el.get("r", ""))
+                if ref:
+                    col_no = column_number(ref.group(1))
+                    row_no = int(ref.group(2))
+                else:
+                    col_no += 1
+                text = _cell_text(el, strings, dated, date1904)
+                if text:
+                    yield row_no, col_no, text
+                el.clear()
+            elif el.tag == _MAIN + "row":
+                el.clear()
+
+
+def decode_workbook(path: str, content: bytes, batch: int = _BATCH) -> Iterator[pd.DataFrame]:
+    """Cells of one XLSX workbook as pandas batches with the columns of ``CELL_SCHEMA``."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        wb_part = _workbook_part(zf)
+        rels = _rels(zf, wb_part)
+        wb = ET.fromstring(zf.read(wb_part))
+        pr = wb.find(_MAIN + "workbookPr")
+        date1904 = pr is not None and pr.get("date1904", "0").lower() in ("1", "true")
+        shared = next((t for t in rels.values() if t.endswith("sharedStrings.xml")), None)
+        styles = next((t for t in rels.values() if t.endswith("styles.xml")), None)
+        strings = _shared_strings(zf, _part(zf, shared) if shared else None)
+        dated = _date_styles(zf, _part(zf, styles) if styles else None)
+        sheets = wb.find(_MAIN + "sheets")
+        rows: list[tuple] = []
+        for position, sheet in enumerate(sheets.findall(_MAIN + "sheet") if sheets is not None else (), start=1):
+            part = rels.get(sheet.get(_DOC_REL + "id"))
+            if part is None or _part(zf, part) is None:
+                continue
+            for r, c, text in _sheet_cells(zf, part, strings, dated, date1904):
+                rows.append((path, position, r, c, text))
+                if len(rows) >= batch:
+                    yield pd.DataFrame(rows, columns=["path", "sheet", "row", "col", "text"])
+                    rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=["path", "sheet", "row", "col", "text"])
+
+
+def _folder_path(folder: str) -> str:
+    parsed = urlparse(folder)
+    return unquote(parsed.path if parsed.scheme else folder).rstrip("/")
+
+
+def relative_path(uri: str, folder: str) -> str:
+    """A listed file's path relative to the folder it was read from."""
+    parsed = urlparse(uri)
+    path = unquote(parsed.path if parsed.scheme else uri)
+    root = _folder_path(folder)
+    return path[len(root) + 1:] if root and path.startswith(root + "/") else path
+
+
+def read_workbook_cells(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """Every non-empty cell of every workbook matching ``glob`` under ``folder``.
+
+    ``path`` is the file's path relative to ``folder``, so a cell table read
+    from one location matches the same files read from another.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(folder))
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for uri, content in zip(pdf["path"], pdf["content"]):
+                yield from decode_workbook(relative_path(uri, folder), bytes(content))
+
+    return files.select("path", "content").mapInPandas(decode, CELL_SCHEMA)

@@ -1,0 +1,131 @@
+"""Workbook decoding: a hand-built XLSX file read into the cell table."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import zipfile
+
+from civicseries.sources.workbooks import (
+    column_number, decode_workbook, is_date_format, read_workbook_cells, relative_path, serial_text,
+)
+
+MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+REL = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+PKG = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
+DOC = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+# A made-up workbook: the first sheet in workbook order is stored as sheet2.xml.
+PARTS = {
+    "_rels/.rels": f'<Relationships {PKG}><Relationship Id="rId1" Type="{DOC}/officeDocument" '
+                   'Target="xl/workbook.xml"/></Relationships>',
+    "xl/workbook.xml": f'<workbook {MAIN} {REL}><sheets>'
+                       '<sheet name="Datos" sheetId="7" r:id="rId2"/>'
+                       '<sheet name="Notas" sheetId="3" r:id="rId1"/></sheets></workbook>',
+    "xl/_rels/workbook.xml.rels": f'<Relationships {PKG}>'
+                                  f'<Relationship Id="rId1" Type="{DOC}/worksheet" Target="worksheets/sheet1.xml"/>'
+                                  f'<Relationship Id="rId2" Type="{DOC}/worksheet" Target="worksheets/sheet2.xml"/>'
+                                  f'<Relationship Id="rId3" Type="{DOC}/sharedStrings" Target="sharedStrings.xml"/>'
+                                  f'<Relationship Id="rId4" Type="{DOC}/styles" Target="styles.xml"/>'
+                                  '</Relationships>',
+    "xl/sharedStrings.xml": f'<sst {MAIN}><si><t>Descripción</t></si>'
+                            '<si><r><t>Índice </t></r><r><rPr><b/></rPr><t>general</t></r>'
+                            '<rPh sb="0" eb="1"><t>ignored</t></rPh></si>'
+                            '<si><t xml:space="preserve">  padded  </t></si></sst>',
+    "xl/styles.xml": f'<styleSheet {MAIN}><numFmts count="2">'
+                     '<numFmt numFmtId="164" formatCode="dd/mm/yyyy\\ hh:mm"/>'
+                     '<numFmt numFmtId="165" formatCode="[Red]0.00;&quot;minus &quot;0.00"/></numFmts>'
+                     '<cellXfs count="5"><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/>'
+                     '<xf numFmtId="4"/><xf numFmtId="165"/></cellXfs></styleSheet>',
+    "xl/worksheets/sheet2.xml": f'<worksheet {MAIN}><sheetData>'
+                                '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="inlineStr"><is><t>ene-84</t></is></c>'
+                                '<c r="C1"><v>101.0</v></c><c r="AA1" t="s"><v>1</v></c></row>'
+                                '<row r="2"><c r="A2" s="1"><v>36923</v></c><c r="B2" s="2"><v>36923.5</v></c>'
+                                '<c r="C2" s="4"><v>-1.5</v></c><c r="D2" t="b"><v>1</v></c>'
+                                '<c r="E2" s="3"><v>0</v></c><c r="F2" t="e"><v>#N/A</v></c></row>'
+                                '<row r="4"><c r="A4" t="inlineStr"><is><t></t></is></c><c r="B4"/>'
+                                '<c r="C4" t="str"><v>formula text</v></c></row>'
+                                '</sheetData></worksheet>',
+    "xl/worksheets/sheet1.xml": f'<worksheet {MAIN}><sheetData>'
+                                '<row><c t="s"><v>2</v></c><c><v>7</v></c></row>'
+                                '<row><c t="inlineStr"><is><r><t>Fuente: </t></r><r><t>junta</t></r></is></c></row>'
+                                '</sheetData></worksheet>',
+}
+
+EXPECTED = [
+    ("landing/r1/book.xlsx", 1, 1, 1, "Descripción"),
+    ("landing/r1/book.xlsx", 1, 1, 2, "ene-84"),
+    ("landing/r1/book.xlsx", 1, 1, 3, "101.0"),
+    ("landing/r1/book.xlsx", 1, 1, 27, "Índice general"),
+    ("landing/r1/book.xlsx", 1, 2, 1, "2001-02-01 00:00:00"),
+    ("landing/r1/book.xlsx", 1, 2, 2, "2001-02-01 12:00:00"),
+    ("landing/r1/book.xlsx", 1, 2, 3, "-1.5"),
+    ("landing/r1/book.xlsx", 1, 2, 4, "TRUE"),
+    ("landing/r1/book.xlsx", 1, 2, 5, "0"),
+    ("landing/r1/book.xlsx", 1, 2, 6, "#N/A"),
+    ("landing/r1/book.xlsx", 1, 4, 3, "formula text"),
+    ("landing/r1/book.xlsx", 2, 1, 1, "  padded  "),
+    ("landing/r1/book.xlsx", 2, 1, 2, "7"),
+    ("landing/r1/book.xlsx", 2, 2, 1, "Fuente: junta"),
+]
+
+
+def _workbook_bytes() -> bytes:
+    path = tempfile.mktemp(suffix=".xlsx", dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name in ["xl/worksheets/sheet1.xml", "xl/styles.xml", "_rels/.rels", "xl/workbook.xml",
+                     "xl/_rels/workbook.xml.rels", "xl/sharedStrings.xml", "xl/worksheets/sheet2.xml"]:
+            zf.writestr(name, '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>' + PARTS[name])
+    with open(path, "rb") as f:
+        return f.read()
+
+
+def test_column_letters():
+    assert [column_number(x) for x in ["A", "Z", "AA", "az", "ZZ", "AAA"]] == [1, 26, 27, 52, 702, 703]
+
+
+def test_date_format_detection():
+    assert is_date_format("dd/mm/yyyy")
+    assert is_date_format("[h]:mm:ss")
+    assert is_date_format("[$-409]mmm-yy")
+    assert not is_date_format("[Red]0.00")
+    assert not is_date_format('"days "0')
+    assert not is_date_format("#,##0.00\\ \\h")
+    assert not is_date_format("General")
+
+
+def test_serial_dates():
+    assert serial_text(1) == "1900-01-01 00:00:00"
+    assert serial_text(59) == "1900-02-28 00:00:00"
+    assert serial_text(61) == "1900-03-01 00:00:00"
+    assert serial_text(36923) == "2001-02-01 00:00:00"
+    assert serial_text(36923.25) == "2001-02-01 06:00:00"
+    assert serial_text(0, date1904=True) == "1904-01-01 00:00:00"
+    assert serial_text(35461, date1904=True) == "2001-02-01 00:00:00"
+    assert serial_text(36923 + 1.5 / 86400) == "2001-02-01 00:00:01.500"
+
+
+def test_decode_in_process():
+    rows = []
+    for pdf in decode_workbook("landing/r1/book.xlsx", _workbook_bytes(), batch=4):
+        assert len(pdf) <= 4
+        rows.extend(tuple(r) for r in pdf.itertuples(index=False))
+    assert sorted(rows) == sorted(EXPECTED)
+
+
+def test_relative_paths():
+    assert relative_path("file:/data/in/landing/r1/b.xlsx", "/data/in") == "landing/r1/b.xlsx"
+    assert relative_path("file:///data/in/landing/b.xlsx", "file:///data/in/") == "landing/b.xlsx"
+    assert relative_path("file:/data/other/b.xlsx", "/data/in") == "/data/other/b.xlsx"
+
+
+def test_read_workbook_cells(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(os.path.join(root, "landing", "r1"))
+    with open(os.path.join(root, "landing", "r1", "book.xlsx"), "wb") as f:
+        f.write(_workbook_bytes())
+    with open(os.path.join(root, "landing", "r1", "notes.txt"), "w") as f:
+        f.write("not a workbook")
+    df = read_workbook_cells(spark, root)
+    assert [f.name for f in df.schema.fields] == ["path", "sheet", "row", "col", "text"]
+    assert sorted(tuple(r) for r in df.collect()) == sorted(EXPECTED)
