@@ -18,4 +18,13 @@ Layout:
 * ``streaming``  -- the checkpointed streaming award load.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions run by Python workers (grouped NumPy kernels, file decoders) are
+# shipped by value, so executors need not have the package installed or on
+# their path; a cluster that installs it loses nothing but a little pickling.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,0 +1,116 @@
+"""Zipped CSV extracts: every CSV member of every archive, decoded on executors.
+
+Yearly award extracts arrive as ZIP archives of CSV files whose quoted fields
+may hold commas, quotes and newlines.  ``read_zipped_csv`` lists the archives
+with Spark's ``binaryFile`` source and reads each member with Python's CSV
+reader inside ``mapInPandas``, streaming records out in batches, so a task
+holds one archive's bytes plus one batch of rows.  The result has a declared
+all-text schema: header names are normalised (trimmed, lower-cased, ``-`` to
+``_``) and matched to the declared columns; undeclared columns are dropped,
+missing ones are null, and empty fields are null.  A value can be stamped
+from the archive's file name, such as the fiscal year of a yearly extract.
+
+Each archive is read by one task, so parallelism comes from the number of
+archives; a single archive larger than 2 GB cannot be read as one binary
+value and must be unpacked to storage first.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+import re
+import zipfile
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from civicseries.sources.workbooks import relative_path
+
+_BATCH = 20_000
+
+
+def header_name(text: str) -> str:
+    """Column name of a CSV header cell: trimmed, lower-cased, hyphens as underscores."""
+    return text.strip().lower().replace("-", "_")
+
+
+def decode_archive(archive: str, content: bytes, columns: Sequence[str], encoding: str = "utf-8",
+                   member_glob: str = r"(?i).*\.csv$", ragged: str = "raise",
+                   batch: int = _BATCH) -> Iterator[pd.DataFrame]:
+    """Records of every CSV member of one archive, as pandas batches.
+
+    Columns: ``archive``, ``member``, ``record`` (1-based data record number
+    within the member) and ``columns``.  A record whose field count differs
+    from its header raises ``ValueError`` unless ``ragged="pad"``, which fills
+    missing fields with null and drops extra ones.
+    """
+    if ragged not in ("raise", "pad"):
+        raise ValueError("ragged must be 'raise' or 'pad'")
+    wanted = re.compile(member_glob)
+    names = ["archive", "member", "record", *columns]
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        for info in zf.infolist():
+            if info.is_dir() or not wanted.match(info.filename):
+                continue
+            with zf.open(info) as raw:
+                reader = csv.reader(io.TextIOWrapper(raw, encoding=encoding, newline=""))
+                header = next(reader, None)
+                if header is None:
+                    continue
+                if header and header[0].startswith("\ufeff"):
+                    header[0] = header[0][1:]
+                position = {header_name(h): i for i, h in reversed(list(enumerate(header)))}
+                picks = [position.get(c) for c in columns]
+                rows = []
+                for n, rec in enumerate(reader, start=1):
+                    if len(rec) != len(header):
+                        if ragged == "raise":
+                            raise ValueError(f"{archive}!{info.filename} record {n}: "
+                                             f"{len(rec)} fields, header has {len(header)}")
+                        rec = (rec + [""] * len(header))[:len(header)]
+                    rows.append((archive, info.filename, n,
+                                 *[(rec[i] or None) if i is not None else None for i in picks]))
+                    if len(rows) >= batch:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows = []
+                if rows:
+                    yield pd.DataFrame(rows, columns=names)
+
+
+def read_zipped_csv(spark: SparkSession, folder: str, columns: Sequence[str], glob: str = "*.zip",
+                    stamp: tuple[str, str] | None = None, encoding: str = "utf-8",
+                    ragged: str = "raise") -> DataFrame:
+    """Every CSV record of every archive matching ``glob`` under ``folder``.
+
+    ``stamp=(name, pattern)`` adds an integer column ``name`` taken from the
+    first group of ``pattern`` in the archive's file name (null when it does
+    not match).  ``archive`` is the archive's path relative to ``folder``.
+    """
+    columns = list(columns)
+    fields = [T.StructField("archive", T.StringType()), T.StructField("member", T.StringType()),
+              T.StructField("record", T.LongType())]
+    fields += [T.StructField(c, T.StringType()) for c in columns]
+    if stamp is not None:
+        fields.append(T.StructField(stamp[0], T.IntegerType()))
+        pattern = re.compile(stamp[1])
+    schema = T.StructType(fields)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(folder))
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for uri, content in zip(pdf["path"], pdf["content"]):
+                name = relative_path(uri, folder)
+                value = None
+                if stamp is not None:
+                    m = pattern.search(name.rsplit("/", 1)[-1])
+                    value = int(m.group(1)) if m else None
+                for out in decode_archive(name, bytes(content), columns, encoding, ragged=ragged):
+                    if stamp is not None:
+                        out[stamp[0]] = pd.array([value] * len(out), dtype="Int32")
+                    yield out
+
+    return files.select("path", "content").mapInPandas(decode, schema)

@@ -1,0 +1,84 @@
+"""Zipped CSV extracts: made-up archives decoded in process and through Spark."""
+
+from __future__ import annotations
+
+import io
+import os
+import tempfile
+import zipfile
+
+import pytest
+
+from civicseries.sources.archives import decode_archive, header_name, read_zipped_csv
+from civicseries.sources.awards import RAW_SCHEMA, read_award_archives
+
+# Made-up extract text: quoted commas, quotes and a line break inside a field, a byte-order mark,
+# a header in another case with hyphens, a column nobody declared and an empty field.
+PART_1 = ('\ufeffAssistance-Transaction-Unique-Key,ACTION_DATE,Extra Note,federal_action_obligation,'
+          'award_description\r\n'
+          'k1,2020-01-05,x,"1,234.50","line one\r\nline two, with ""quotes"""\r\n'
+          'k2,,y,-10.00,\r\n'
+          'k3,2020-02-30,z,0,plain\r\n')
+PART_2 = ("assistance_transaction_unique_key,federal_action_obligation\n"
+          "k4,5\n")
+RAGGED = "assistance_transaction_unique_key,action_date\nk5\n"
+
+
+def _archive(members: dict[str, str]) -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name, text in members.items():
+            zf.writestr(name, text.encode("utf-8"))
+    return buf.getvalue()
+
+
+COLUMNS = ["assistance_transaction_unique_key", "action_date", "federal_action_obligation", "award_description"]
+EXPECTED = [
+    ("FY2020.zip", "a/part1.csv", 1, "k1", "2020-01-05", "1,234.50", "line one\r\nline two, with \"quotes\""),
+    ("FY2020.zip", "a/part1.csv", 2, "k2", None, "-10.00", None),
+    ("FY2020.zip", "a/part1.csv", 3, "k3", "2020-02-30", "0", "plain"),
+    ("FY2020.zip", "part2.CSV", 1, "k4", None, "5", None),
+]
+
+
+def test_header_names():
+    assert header_name(" Action-Date ") == "action_date"
+    assert header_name("FISCAL_YEAR") == "fiscal_year"
+
+
+def test_decode_in_process():
+    data = _archive({"a/part1.csv": PART_1, "readme.txt": "not a table", "part2.CSV": PART_2})
+    batches = list(decode_archive("FY2020.zip", data, COLUMNS, batch=2))
+    assert all(len(b) <= 2 for b in batches)
+    rows = [tuple(None if v != v else v for v in r) for b in batches for r in b.itertuples(index=False)]
+    assert rows == EXPECTED
+
+
+def test_ragged_records():
+    data = _archive({"r.csv": RAGGED})
+    with pytest.raises(ValueError, match="record 1"):
+        list(decode_archive("r.zip", data, ["assistance_transaction_unique_key", "action_date"]))
+    rows = [tuple(r) for b in decode_archive("r.zip", data, ["assistance_transaction_unique_key", "action_date"],
+                                             ragged="pad") for r in b.itertuples(index=False)]
+    assert rows == [("r.zip", "r.csv", 1, "k5", None)]
+
+
+def test_read_through_spark(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(os.path.join(root, "extracts"))
+    with open(os.path.join(root, "extracts", "FY2020.zip"), "wb") as f:
+        f.write(_archive({"a/part1.csv": PART_1, "part2.CSV": PART_2}))
+    with open(os.path.join(root, "extracts", "FY2021_all.zip"), "wb") as f:
+        f.write(_archive({"p.csv": PART_2.replace("k4", "k9")}))
+    with open(os.path.join(root, "extracts", "notes.txt"), "w") as f:
+        f.write("ignored")
+    df = read_zipped_csv(spark, root, COLUMNS, stamp=("fiscal_year", r"FY(\d{4})"))
+    got = sorted(tuple(r) for r in df.collect())
+    want = sorted([(f"extracts/{r[0]}",) + r[1:] + (2020,) for r in EXPECTED]
+                  + [("extracts/FY2021_all.zip", "p.csv", 1, "k9", None, "5", None, 2021)])
+    assert got == want
+
+    awards = read_award_archives(spark, root)
+    assert awards.schema == RAW_SCHEMA
+    assert sorted((r.assistance_transaction_unique_key, r.fiscal_year) for r in awards.collect()) == [
+        ("k1", 2020), ("k2", 2020), ("k3", 2020), ("k4", 2020), ("k9", 2021)]
