@@ -73,7 +73,7 @@ def ingest_award_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_award_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load fiscal years one at a time, skipping years already stored, twice over.
+    """Load each fiscal year the store lacks, guarded year by year, twice over.
 
     The second pass stands for a restart after a stop; it must add nothing.
     Returns the stored row count per fiscal year.

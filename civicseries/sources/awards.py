@@ -134,10 +134,9 @@ def ingest_awards(raw: DataFrame, store_path: str, quarantine_path: str) -> None
     writes one file per fiscal year it holds, so no year, however large, is
     funnelled through a single task.
     """
-    spark = raw.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (valid_awards(raw)
-        .write.mode("overwrite").partitionBy("fiscal_year").parquet(store_path))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("fiscal_year").parquet(store_path))
     invalid_awards(raw).write.mode("overwrite").parquet(quarantine_path)
 
 
@@ -146,34 +145,47 @@ def read_award_store(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.parquet(store_path).select(*TYPED_COLUMNS)
 
 
+def _markers(store_path: str) -> str:
+    return os.path.join(os.path.dirname(store_path.rstrip("/")), "_loaded_years")
+
+
 def _marker(store_path: str, year: int) -> str:
-    return os.path.join(os.path.dirname(store_path.rstrip("/")),
-                        "_loaded_years", f"fiscal_year={year}")
+    return os.path.join(_markers(store_path), f"fiscal_year={year}")
 
 
 def append_new_years(raw: DataFrame, store_path: str) -> list[int]:
-    """Append each stamped fiscal year, in ascending order, only if the store lacks it.
-
-    A year counts as stored when its partition holds rows and its load marker
-    was written after the append committed.  A year with rows but no marker
-    (a stop during its append) is rewritten, so a restart neither loses nor
-    doubles rows.  Returns the years appended in this call.
+    """Append each stamped fiscal year only if the store lacks it; returns the years written.
+
+    Every stamped year is guarded on its own: it counts as stored when its
+    partition holds rows and its load marker, written after the rows
+    committed, exists.  The years that fail the guard are then written in one
+    pass over the landed rows with dynamic partition overwrite, which creates
+    a new year's partition, replaces a half-written one (rows but no marker,
+    left by a stop) and leaves every other year untouched; their markers
+    follow.  So a restart neither loses nor doubles rows, and the landed
+    table is scanned once however many years are pending.
     """
     spark = raw.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     years = sorted(r[0] for r in raw.select("fiscal_year").distinct().collect() if r[0] is not None)
-    appended = []
-    for year in years:
-        marker = _marker(store_path, year)
-        has_rows = _year_has_rows(spark, store_path, year)
-        if has_rows and _exists(spark, marker):
-            continue
-        rows = valid_awards(raw.where(F.col("fiscal_year") == year))
-        mode = "overwrite" if has_rows else "append"
-        rows.write.mode(mode).partitionBy("fiscal_year").parquet(store_path)
-        spark.createDataFrame([(year,)], "fiscal_year int").write.mode("overwrite").parquet(marker)
-        appended.append(year)
-    return appended
+    stored = _stored_years(spark, store_path)
+    pending = [y for y in years if not (y in stored and _exists(spark, _marker(store_path, y)))]
+    if not pending:
+        return []
+    (valid_awards(raw.where(F.col("fiscal_year").isin(pending)))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("fiscal_year").parquet(store_path))
+    marks = spark.createDataFrame([(y,) for y in pending], "fiscal_year int") \
+        .withColumn("loaded_at", F.current_timestamp())
+    (marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("fiscal_year").parquet(_markers(store_path)))
+    return pending
+
+
+def _stored_years(spark: SparkSession, store_path: str) -> set[int]:
+    """Fiscal years that hold at least one stored row (one value per year)."""
+    if not _exists(spark, store_path):
+        return set()
+    return {r[0] for r in spark.read.parquet(store_path).select("fiscal_year").distinct().collect()}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -181,9 +193,3 @@ def _exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def _year_has_rows(spark: SparkSession, store_path: str, year: int) -> bool:
-    if not _exists(spark, store_path):
-        return False
-    return spark.read.parquet(store_path).where(F.col("fiscal_year") == year).limit(1).count() > 0

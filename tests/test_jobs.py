@@ -279,6 +279,24 @@ def test_append_years_restart_adds_nothing(spark, sf001, tmp_path):
     assert spark.read.parquet(store).count() == valid_awards(raw).count()
 
 
+def test_append_years_rewrites_a_half_written_year(spark, sf001, tmp_path):
+    import shutil
+    from pyspark.sql import functions as F
+    raw = read_award_actions(spark, os.path.join(sf001, "award_actions.parquet"))
+    store = str(tmp_path / "awards" / "store")
+    years = append_new_years(raw, store)
+    year = years[len(years) // 2]
+    expected = {r[0]: r[1] for r in valid_awards(raw).groupBy("fiscal_year").count().collect()}
+    # A stop part-way through a year: a second copy of its rows landed, its marker did not.
+    valid_awards(raw.where(F.col("fiscal_year") == year)).write.mode("append") \
+        .partitionBy("fiscal_year").parquet(store)
+    shutil.rmtree(str(tmp_path / "awards" / "_loaded_years" / f"fiscal_year={year}"))
+    assert append_new_years(raw, store) == [year]
+    got = {r[0]: r[1] for r in spark.read.parquet(store).groupBy("fiscal_year").count().collect()}
+    assert got == expected
+    assert append_new_years(raw, store) == []
+
+
 def test_category_scan_pushes_filters_and_prunes(spark, sf001):
     from civicseries.plans.awards import award_totals_by_category
     plan = award_totals_by_category(spark, sf001)._jdf.queryExecution().executedPlan().toString()
