@@ -21,24 +21,30 @@ from civicseries.sources.awards import (
 from civicseries.sources.store import path_exists
 
 
-def _new_rows(batch: DataFrame, store: str, keys: list[str]) -> DataFrame:
-    spark = batch.sparkSession
+def _new_rows(rows: DataFrame, store: str, keys: list[str], years: list[int]) -> DataFrame:
+    """``rows`` without those already stored, compared within the given fiscal years only."""
+    spark = rows.sparkSession
     if not path_exists(spark, store):
-        return batch
-    years = [r[0] for r in batch.select("fiscal_year").distinct().collect()]
+        return rows
     stored = spark.read.parquet(store).where(F.col("fiscal_year").isin(years)).select(*keys)
-    return batch.join(stored, keys, "left_anti")
+    return rows.join(stored, keys, "left_anti")
 
 
 def write_batch(batch: DataFrame, store: str, quarantine: str) -> None:
-    """Append a micro-batch's new valid rows to the store and new invalid rows to quarantine."""
+    """Append a micro-batch's new valid rows to the store and new invalid rows to quarantine.
+
+    The fiscal years the batch touches come from one pass over its
+    ``fiscal_year`` column alone, so the digests and typing are computed only
+    by the writes themselves.
+    """
+    years = [r[0] for r in batch.select("fiscal_year").distinct().collect()]
     typed = valid_awards(batch.withColumn(DIGEST, row_digest(batch)), TYPED_COLUMNS + [DIGEST],
                          distinct=False).dropDuplicates([DIGEST])
-    fresh = _new_rows(typed, store, ["fiscal_year", DIGEST])
+    fresh = _new_rows(typed, store, ["fiscal_year", DIGEST], years)
     fresh.write.mode("append").partitionBy("fiscal_year").parquet(store)
     bad = invalid_awards(batch).withColumn(DIGEST, row_digest(batch)).dropDuplicates([DIGEST])
-    _new_rows(bad, quarantine, ["fiscal_year", DIGEST]).write.mode("append").partitionBy("fiscal_year") \
-        .parquet(quarantine)
+    _new_rows(bad, quarantine, ["fiscal_year", DIGEST], years).write.mode("append") \
+        .partitionBy("fiscal_year").parquet(quarantine)
 
 
 def run_stream(spark: SparkSession, source_dir: str, glob: str, store: str, quarantine: str,
