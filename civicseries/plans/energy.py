@@ -12,7 +12,7 @@ from civicseries.functions.periods import check_grain, fiscal_year, period_label
 from civicseries.operators.fill import fill_months as fill_months_op
 from civicseries.operators.resample import resample
 from civicseries.session import run_dir, table
-from civicseries.sources.energy import energy_long, headers
+from civicseries.sources.energy import energy_long, headers, metric_values
 from civicseries.sources.store import load_if_empty
 
 NET_GENERATION = "generacion_neta_mkwh"
@@ -49,7 +49,7 @@ def energy_series(spark: SparkSession, data_dir: str, metric: str = NET_GENERATI
     lines = _lines(spark, data_dir)
     if headers(lines).where(F.col("metric") == metric).limit(1).count() == 0:
         raise ValueError(f"unknown energy metric {metric!r}")
-    return metric_series(energy_long(lines), metric, grain)
+    return metric_series(metric_values(lines, metric), metric, grain)
 
 
 def resample_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +60,7 @@ def resample_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly net generation per file, every month of each year with data."""
-    long = energy_long(_lines(spark, data_dir))
-    rows = long.where((F.col("metric") == NET_GENERATION) & F.col("date").isNotNull())
+    rows = metric_values(_lines(spark, data_dir), NET_GENERATION).where(F.col("date").isNotNull())
     return fill_months_op(rows, ["path"], "date", "value")
 
 

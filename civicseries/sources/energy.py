@@ -4,7 +4,10 @@ The landed table holds one row per raw line.  Line 1 of each file is its
 header; headers become metric names by the energy naming profile and the
 spare trailing column is dropped.  Each data line is split on commas outside
 double quotes, exploded to one row per field and matched to the header by
-position; only the small header side is joined.
+position.  Each line meets its file's header once, as a small map from
+position to metric name, and is exploded only after that join, so no shuffle
+carries a row per field; a single metric is read by its position without any
+explode at all.
 """
 
 from __future__ import annotations
@@ -15,6 +18,10 @@ from pyspark.sql import functions as F
 from civicseries.functions.amounts import energy_amount
 from civicseries.functions.names import energy_name, strip_ws
 from civicseries.functions.periods import energy_date
+from civicseries.session import join_small
+
+# Files whose header maps are broadcast at most; each carries about 160 names.
+MAX_BROADCAST_HEADERS = 20_000
 
 # Comma not inside a double-quoted field.
 _FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -32,12 +39,24 @@ def decoded(lines: DataFrame) -> DataFrame:
 
 def headers(lines: DataFrame) -> DataFrame:
     """``(path, pos, source, metric)`` for every named header field of each file."""
-    head = decoded(lines.where(F.col("line_no") == 1))
+    head = decoded(lines.where(F.col("line_no") == 1)).select("path", "text").distinct()
     fields = head.select("path", F.posexplode(csv_fields(F.regexp_replace("text", r"[\r\n]+$", ""))))
     return (fields.where(strip_ws(F.col("col")) != "")
                   .select("path", "pos", F.col("col").alias("source"), energy_name(F.col("col")).alias("metric")))
 
 
+def header_maps(lines: DataFrame) -> DataFrame:
+    """``(path, names)``: each file's data columns as a map from field position to metric."""
+    head = headers(lines).where(F.col("pos") > 0)
+    return head.groupBy("path").agg(
+        F.map_from_entries(F.array_sort(F.collect_set(F.struct("pos", "metric")))).alias("names"))
+
+
+def _data_fields(lines: DataFrame) -> DataFrame:
+    data = decoded(lines.where(F.col("line_no") > 1)).select("path", "text").distinct()
+    return data.select("path", csv_fields(F.regexp_replace("text", r"[\r\n]+$", "")).alias("f"))
+
+
 def energy_long(lines: DataFrame, on_error: str = "raise") -> DataFrame:
     """``(path, mes, date, metric, value)``: one row per path, distinct data line and metric.
 
@@ -45,10 +64,19 @@ def energy_long(lines: DataFrame, on_error: str = "raise") -> DataFrame:
     values lose commas and surrounding space, ``-`` or empty is null, and
     anything else that is not a number raises.
     """
-    data = decoded(lines.where(F.col("line_no") > 1)).select("path", "text").distinct()
-    rows = data.select("path", csv_fields(F.regexp_replace("text", r"[\r\n]+$", "")).alias("f"))
-    rows = rows.select("path", F.get(F.col("f"), 0).alias("mes"), F.posexplode("f"))
-    head = headers(lines).where(F.col("pos") > 0).select("path", "pos", "metric")
-    joined = rows.where(F.col("pos") > 0).join(head, ["path", "pos"])
-    return joined.select("path", "mes", energy_date(F.col("mes")).alias("date"), "metric",
-                         energy_amount(F.col("col"), on_error, guard=F.col("metric").isNotNull()).alias("value"))
+    named = join_small(_data_fields(lines), header_maps(lines), "path", max_rows=MAX_BROADCAST_HEADERS)
+    rows = named.select("path", F.get(F.col("f"), 0).alias("mes"), "names", F.posexplode("f"))
+    rows = (rows.where(F.col("pos") > 0)
+                .withColumn("metric", F.try_element_at(F.col("names"), F.col("pos"))))
+    return rows.where(F.col("metric").isNotNull()).select(
+        "path", "mes", energy_date(F.col("mes")).alias("date"), "metric",
+        energy_amount(F.col("col"), on_error, guard=F.col("metric").isNotNull()).alias("value"))
+
+
+def metric_values(lines: DataFrame, metric: str, on_error: str = "raise") -> DataFrame:
+    """``energy_long`` restricted to one metric, read by its header position without exploding lines."""
+    where = headers(lines).where((F.col("metric") == metric) & (F.col("pos") > 0)).select("path", "pos").distinct()
+    rows = join_small(_data_fields(lines), where, "path").where(F.size(F.col("f")) > F.col("pos"))
+    return rows.select("path", F.get(F.col("f"), 0).alias("mes"), energy_date(F.get(F.col("f"), 0)).alias("date"),
+                       F.lit(metric).alias("metric"),
+                       energy_amount(F.get(F.col("f"), F.col("pos")), on_error, guard=F.lit(True)).alias("value"))

@@ -116,6 +116,18 @@ def test_energy_decode_matches_python_csv(spark, sf001):
     assert math.isclose(got.agg(F.sum("value")).first()[0], total, rel_tol=1e-9)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_one_metric_read_equals_full_decode(spark, data_root, scale):
+    from civicseries.sources.energy import energy_long, metric_values
+    lines = spark.read.parquet(os.path.join(data_root, scale, "energy_lines.parquet"))
+    for metric in ["generacion_neta_mkwh", "no_such_metric"]:
+        one = metric_values(lines, metric)
+        full = energy_long(lines).where(F.col("metric") == metric)
+        assert one.columns == full.columns
+        assert one.exceptAll(full).count() == 0 and full.exceptAll(one).count() == 0
+        assert one.count() == full.count()
+
+
 def test_energy_series_unknown_metric(spark, sf001):
     with pytest.raises(ValueError):
         E.energy_series(spark, sf001, metric="no_such_metric")
