@@ -45,9 +45,14 @@ def _lambda_col(lambdas: dict[str, float] | None = None) -> Column:
 
 
 def _parallel(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread CPU-heavy groups over tasks; an explicit count is never coalesced away."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartition(max(n, 1), *keys)
+    """Spread CPU-heavy groups over tasks; an explicit count is never coalesced away.
+
+    At least four tasks per core, so that groups hashed unevenly onto tasks
+    still finish close together.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(max(n, 4 * spark.sparkContext.defaultParallelism, 1), *keys)
 
 
 # ------------------------------------------------------------------ rates
