@@ -7,6 +7,8 @@ are never substituted for one another.
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,32 @@ def check_grain(grain: str) -> str:
     return grain
 
 
+def period_bounds(year: int, grain: str = "fiscal", quarter: int | None = None,
+                  month: int | None = None) -> tuple[str, str]:
+    """First and last ISO date of one period, as text for a range filter.
+
+    ``fiscal`` is the July-June year ending in ``year``; ``yearly`` the
+    calendar year; ``quarterly`` calendar quarter ``quarter`` of ``year``;
+    ``monthly`` month ``month`` of ``year``.  ISO text orders like the dates,
+    so the range reaches a Parquet scan of the landed text.
+    """
+    check_grain(grain)
+    if grain == "fiscal":
+        return f"{year - 1:04d}-07-01", f"{year:04d}-06-30"
+    if grain == "yearly":
+        return f"{year:04d}-01-01", f"{year:04d}-12-31"
+    if grain == "quarterly":
+        if quarter not in (1, 2, 3, 4):
+            raise ValueError("quarterly periods need a quarter from 1 to 4")
+        first, last = 3 * quarter - 2, 3 * quarter
+    else:
+        if month is None or not 1 <= month <= 12:
+            raise ValueError("monthly periods need a month from 1 to 12")
+        first = last = month
+    end = calendar.monthrange(year, last)[1]
+    return f"{year:04d}-{first:02d}-01", f"{year:04d}-{last:02d}-{end:02d}"
+
+
 def safe_date(year: Column, month: Column) -> Column:
     """First of the month, or null when the parts do not form a real month."""
     ok = year.isNotNull() & month.between(1, 12) & year.between(1, 9999)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civicseries.functions.display import category_label, format_money as money_label
 from civicseries.functions.names import agency_slug, strip_ws
-from civicseries.functions.periods import fiscal_year, period_label
+from civicseries.functions.periods import fiscal_year, period_bounds, period_label
 from civicseries.operators.fill import fill_months
 from civicseries.session import run_dir
 from civicseries.streaming.awards import run_stream, stream_paths
@@ -31,10 +31,6 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_award_actions(spark, os.path.join(data_dir, "award_actions.parquet"))
 
 
-def _fiscal_july_range(year: int) -> tuple[str, str]:
-    return f"{year - 1}-07-01", f"{year}-06-30"
-
-
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("action_date").isNotNull())
 
@@ -107,13 +103,34 @@ def obligations_by_category(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull()).withColumn("category", category_label(F.col(column)))
 
 
+def filter_period(raw: DataFrame, year: int, grain: str = "fiscal", quarter: int | None = None,
+                  month: int | None = None, require_rows: bool = False) -> DataFrame:
+    """Landed award rows whose action date falls in one period (see ``period_bounds``).
+
+    The bounds are literals on the ISO date text, so the filter reaches the
+    Parquet scan.  ``require_rows`` raises ``ValueError`` when the period has
+    no row at all, checking the requested period itself; it costs a job.
+    """
+    lo, hi = period_bounds(year, grain, quarter, month)
+    rows = raw.where(F.col("action_date").between(lo, hi))
+    if require_rows and rows.limit(1).count() == 0:
+        raise ValueError(f"no award rows between {lo} and {hi}")
+    return rows
+
+
 def award_totals_by_category(spark: SparkSession, data_dir: str, fiscal_year_july: int = 2024,
-                             column: str = "awarding_sub_agency_name") -> DataFrame:
-    """Obligations in one July-June fiscal year by a sentence-cased award dimension."""
+                             column: str = "awarding_sub_agency_name", grain: str = "fiscal",
+                             quarter: int | None = None, month: int | None = None,
+                             require_rows: bool = False) -> DataFrame:
+    """Obligations in one period by a sentence-cased award dimension.
+
+    By default the period is the July-June fiscal year ``fiscal_year_july``;
+    ``grain`` ``yearly``, ``quarterly`` or ``monthly`` select that calendar
+    year, or a quarter or month of it, instead.
+    """
     if column not in CATEGORY_COLUMNS:
         raise ValueError(f"unknown category column {column!r}; expected one of {CATEGORY_COLUMNS}")
-    lo, hi = _fiscal_july_range(fiscal_year_july)
-    raw = _raw(spark, data_dir).where(F.col("action_date").between(lo, hi))
+    raw = filter_period(_raw(spark, data_dir), fiscal_year_july, grain, quarter, month, require_rows)
     rows = valid_awards(raw, ["action_date", column, "federal_action_obligation"])
     cats = obligations_by_category(_dated(rows), column)
     return (cats.groupBy("category")

@@ -309,6 +309,55 @@ def test_append_years_rewrites_a_half_written_year(spark, sf001, tmp_path):
     assert append_new_years(raw, store) == []
 
 
+def test_period_bounds():
+    from civicseries.functions.periods import period_bounds
+    assert period_bounds(2020) == ("2019-07-01", "2020-06-30")
+    assert period_bounds(2020, "yearly") == ("2020-01-01", "2020-12-31")
+    assert period_bounds(2020, "quarterly", quarter=1) == ("2020-01-01", "2020-03-31")
+    assert period_bounds(2021, "quarterly", quarter=4) == ("2021-10-01", "2021-12-31")
+    assert period_bounds(2020, "monthly", month=2) == ("2020-02-01", "2020-02-29")
+    assert period_bounds(2019, "monthly", month=2) == ("2019-02-01", "2019-02-28")
+    for kwargs in ({"grain": "quarterly"}, {"grain": "monthly", "month": 13}, {"grain": "weekly"}):
+        with pytest.raises(ValueError):
+            period_bounds(2020, **kwargs)
+
+
+@pytest.mark.parametrize("grain,quarter,month,where", [
+    ("quarterly", 2, None, "year(d) = 2020 AND month(d) IN (4, 5, 6)"),
+    ("monthly", None, 11, "year(d) = 2020 AND month(d) = 11"),
+    ("yearly", None, None, "year(d) = 2020"),
+])
+def test_category_totals_for_calendar_periods(spark, sf001, grain, quarter, month, where):
+    from civicseries.plans.awards import award_totals_by_category
+    from oracle import compare, duck
+    got = award_totals_by_category(spark, sf001, 2020, "awarding_agency_name", grain, quarter, month)
+    sql = f"""
+    WITH valid AS (
+      SELECT DISTINCT * FROM award_actions
+      WHERE action_date IS NOT NULL AND regexp_full_match(action_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+        AND try_strptime(action_date, '%Y-%m-%d') IS NOT NULL
+        AND (federal_action_obligation IS NULL OR federal_action_obligation = ''
+             OR regexp_full_match(federal_action_obligation, '-?\\d+(\\.\\d{{1,2}})?'))
+    ), typed AS (
+      SELECT CAST(action_date AS DATE) AS d,
+             regexp_replace(trim(awarding_agency_name), '_', ' ', 'g') AS c,
+             CAST(NULLIF(federal_action_obligation, '') AS DECIMAL(20,2)) AS amt
+      FROM valid WHERE awarding_agency_name IS NOT NULL
+    )
+    SELECT upper(substr(c, 1, 1)) || lower(substr(c, 2)) AS category,
+           CAST(COALESCE(SUM(amt), 0) AS DOUBLE) AS federal_action_obligation
+    FROM typed WHERE {where} GROUP BY 1
+    """
+    compare(got, duck(sf001, sql))
+
+
+def test_period_filter_can_require_rows(spark, sf001):
+    from civicseries.plans.awards import award_totals_by_category
+    assert award_totals_by_category(spark, sf001, 1990).count() == 0
+    with pytest.raises(ValueError, match="no award rows"):
+        award_totals_by_category(spark, sf001, 1990, require_rows=True)
+
+
 def test_category_scan_pushes_filters_and_prunes(spark, sf001):
     from civicseries.plans.awards import award_totals_by_category
     plan = award_totals_by_category(spark, sf001)._jdf.queryExecution().executedPlan().toString()
