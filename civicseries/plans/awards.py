@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicseries.functions.display import category_label, format_money as money_label
@@ -31,6 +31,25 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_award_actions(spark, os.path.join(data_dir, "award_actions.parquet"))
 
 
+def award_rows(spark: SparkSession, data_dir: str, columns: list[str], store: str | None = None,
+               condition: Column | None = None) -> DataFrame:
+    """Distinct valid award rows, typed, with ``columns``; ``condition`` is applied first.
+
+    By default the rows come from the landed table, which is validated and
+    de-duplicated by whole-row digest on every call, so every column is read.
+    With ``store``, the typed table written by ``ingest_award_extracts``, they
+    come from rows already validated and stored once each: only ``columns``
+    (and the condition's columns) are read and date or year filters reach
+    its scan.  A condition on ``action_date`` against ISO text literals means
+    the same on both, since the store casts the literals to dates.
+    """
+    if store is None:
+        raw = _raw(spark, data_dir)
+        return valid_awards(raw if condition is None else raw.where(condition), columns)
+    rows = read_award_store(spark, store)
+    return (rows if condition is None else rows.where(condition)).select(*columns)
+
+
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("action_date").isNotNull())
 
@@ -82,17 +101,15 @@ def append_award_years(spark: SparkSession, data_dir: str) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def award_totals_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Obligations per awarding agency and July-June fiscal year."""
-    rows = valid_awards(_raw(spark, data_dir),
-                        ["action_date", "awarding_agency_name", "federal_action_obligation"])
+def award_totals_by_agency(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Obligations per awarding agency and July-June fiscal year (``store``: see ``award_rows``)."""
+    rows = award_rows(spark, data_dir, ["action_date", "awarding_agency_name", "federal_action_obligation"], store)
     return obligations_by_agency(rows, "fiscal")
 
 
-def award_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def award_monthly_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Monthly obligations per awarding agency, every month of each year with data."""
-    rows = valid_awards(_raw(spark, data_dir),
-                        ["action_date", "awarding_agency_name", "federal_action_obligation"])
+    rows = award_rows(spark, data_dir, ["action_date", "awarding_agency_name", "federal_action_obligation"], store)
     return obligations_by_agency(rows, "monthly")
 
 
@@ -103,25 +120,31 @@ def obligations_by_category(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull()).withColumn("category", category_label(F.col(column)))
 
 
-def filter_period(raw: DataFrame, year: int, grain: str = "fiscal", quarter: int | None = None,
+def period_condition(year: int, grain: str = "fiscal", quarter: int | None = None,
+                     month: int | None = None) -> Column:
+    """Action dates in one period (see ``period_bounds``), as ISO literals a scan can apply."""
+    lo, hi = period_bounds(year, grain, quarter, month)
+    return F.col("action_date").between(lo, hi)
+
+
+def filter_period(rows: DataFrame, year: int, grain: str = "fiscal", quarter: int | None = None,
                   month: int | None = None, require_rows: bool = False) -> DataFrame:
-    """Landed award rows whose action date falls in one period (see ``period_bounds``).
+    """Award rows, landed or stored, whose action date falls in one period.
 
-    The bounds are literals on the ISO date text, so the filter reaches the
-    Parquet scan.  ``require_rows`` raises ``ValueError`` when the period has
-    no row at all, checking the requested period itself; it costs a job.
+    ``require_rows`` raises ``ValueError`` when the period has no row at all,
+    checking the requested period itself; it costs a job.
     """
-    lo, hi = period_bounds(year, grain, quarter, month)
-    rows = raw.where(F.col("action_date").between(lo, hi))
-    if require_rows and rows.limit(1).count() == 0:
+    out = rows.where(period_condition(year, grain, quarter, month))
+    if require_rows and out.limit(1).count() == 0:
+        lo, hi = period_bounds(year, grain, quarter, month)
         raise ValueError(f"no award rows between {lo} and {hi}")
-    return rows
+    return out
 
 
 def award_totals_by_category(spark: SparkSession, data_dir: str, fiscal_year_july: int = 2024,
                              column: str = "awarding_sub_agency_name", grain: str = "fiscal",
                              quarter: int | None = None, month: int | None = None,
-                             require_rows: bool = False) -> DataFrame:
+                             require_rows: bool = False, store: str | None = None) -> DataFrame:
     """Obligations in one period by a sentence-cased award dimension.
 
     By default the period is the July-June fiscal year ``fiscal_year_july``;
@@ -130,8 +153,10 @@ def award_totals_by_category(spark: SparkSession, data_dir: str, fiscal_year_jul
     """
     if column not in CATEGORY_COLUMNS:
         raise ValueError(f"unknown category column {column!r}; expected one of {CATEGORY_COLUMNS}")
-    raw = filter_period(_raw(spark, data_dir), fiscal_year_july, grain, quarter, month, require_rows)
-    rows = valid_awards(raw, ["action_date", column, "federal_action_obligation"])
+    cond = period_condition(fiscal_year_july, grain, quarter, month)
+    rows = award_rows(spark, data_dir, ["action_date", column, "federal_action_obligation"], store, cond)
+    if require_rows:
+        filter_period(rows, fiscal_year_july, grain, quarter, month, require_rows=True)
     cats = obligations_by_category(_dated(rows), column)
     return (cats.groupBy("category")
                 .agg(F.coalesce(F.sum("federal_action_obligation"), F.lit(0)).cast("double")
@@ -139,9 +164,9 @@ def award_totals_by_category(spark: SparkSession, data_dir: str, fiscal_year_jul
 
 
 def rank_award_categories(spark: SparkSession, data_dir: str,
-                          column: str = "awarding_sub_agency_name") -> DataFrame:
+                          column: str = "awarding_sub_agency_name", store: str | None = None) -> DataFrame:
     """Each fiscal year's categories ranked by obligations, largest first, ties by name."""
-    rows = valid_awards(_raw(spark, data_dir), ["action_date", column, "federal_action_obligation"])
+    rows = award_rows(spark, data_dir, ["action_date", column, "federal_action_obligation"], store)
     cats = obligations_by_category(_dated(rows), column)
     totals = (cats.groupBy(fiscal_year(F.col("action_date"), 7).alias("fiscal_year"), "category")
                   .agg(F.coalesce(F.sum("federal_action_obligation"), F.lit(0)).cast("double")
@@ -188,10 +213,10 @@ def recipient_concentration(rows: DataFrame, top: int = 10) -> DataFrame:
         F.try_divide(F.col("cumulative").cast("double"), total).alias("cumulative_share"))
 
 
-def award_recipient_concentration(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def award_recipient_concentration(spark: SparkSession, data_dir: str, top: int = 10,
+                                  store: str | None = None) -> DataFrame:
     """Share of obligations held by the ten largest recipients of each July-June fiscal year."""
-    rows = valid_awards(_raw(spark, data_dir),
-                        ["action_date", "recipient_name", "federal_action_obligation"])
+    rows = award_rows(spark, data_dir, ["action_date", "recipient_name", "federal_action_obligation"], store)
     return recipient_concentration(rows, top)
 
 
@@ -205,44 +230,51 @@ def distinct_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_awards(spark: SparkSession, data_dir: str, type_codes: list[str] | None = None,
-                  fiscal_year_october: int = 2020, place: str = "ISLA SERENA") -> DataFrame:
+                  fiscal_year_october: int = 2020, place: str = "ISLA SERENA",
+                  store: str | None = None) -> DataFrame:
     """Award rows of one type group, October-September fiscal year and place of performance."""
     codes = list(type_codes or GRANT_TYPE_CODES)
     lo, hi = f"{fiscal_year_october - 1}-10-01", f"{fiscal_year_october}-09-30"
     wanted = strip_ws(F.upper(F.col("primary_place_of_performance_state_name"))) == place.strip().upper()
-    raw = (_raw(spark, data_dir)
-           .where(F.col("action_date").between(lo, hi) & F.col("assistance_type_code").isin(codes) & wanted))
+    cond = F.col("action_date").between(lo, hi) & F.col("assistance_type_code").isin(codes) & wanted
     cols = ["assistance_transaction_unique_key", "action_date", "federal_action_obligation",
             "assistance_type_code", "awarding_agency_name", "recipient_name"]
-    return _dated(valid_awards(raw, cols))
+    return _dated(award_rows(spark, data_dir, cols, store, cond))
+
+
+def agency_condition(agency: str) -> Column | None:
+    """Rows of one agency named in any case or spacing; None for ``total``, which keeps every row."""
+    slug = "_".join(agency.strip().lower().split())
+    return None if slug == "total" else agency_slug(F.col("awarding_agency_name")) == slug
 
 
 def filter_agency(rows: DataFrame, agency: str) -> DataFrame:
     """Rows of one agency named in any case or spacing; ``total`` keeps every row."""
-    slug = "_".join(agency.strip().lower().split())
-    if slug == "total":
-        return rows
-    return rows.where(agency_slug(F.col("awarding_agency_name")) == slug)
+    cond = agency_condition(agency)
+    return rows if cond is None else rows.where(cond)
 
 
 def filter_entity(spark: SparkSession, data_dir: str,
-                  agency: str = "Department of Health Services") -> DataFrame:
+                  agency: str = "Department of Health Services", store: str | None = None) -> DataFrame:
     """Award rows of one awarding agency, matched on the normalised name."""
     cols = ["assistance_transaction_unique_key", "action_date", "federal_action_obligation",
             "awarding_agency_name"]
-    return valid_awards(filter_agency(_raw(spark, data_dir), agency), cols)
+    return award_rows(spark, data_dir, cols, store, agency_condition(agency))
 
 
-def format_money(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_money(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Agency fiscal-year totals with a compact dollar label such as ``-$1.5M``."""
-    totals = award_totals_by_agency(spark, data_dir)
+    totals = award_totals_by_agency(spark, data_dir, store)
     return totals.withColumn("label", money_label(F.col("federal_action_obligation")))
 
 
-def add_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_calendar(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Calendar parts of each distinct valid action date, with both fiscal years."""
-    dates = (valid_awards(_raw(spark, data_dir), ["action_date"], distinct=False)
-             .where(F.col("action_date").isNotNull()).distinct())
+    if store is None:
+        dates = valid_awards(_raw(spark, data_dir), ["action_date"], distinct=False)
+    else:
+        dates = read_award_store(spark, store).select("action_date")
+    dates = dates.where(F.col("action_date").isNotNull()).distinct()
     d = F.col("action_date")
     return dates.select(
         d, F.year(d).cast("int").alias("year"), F.month(d).cast("int").alias("month"),

@@ -358,6 +358,40 @@ def test_period_filter_can_require_rows(spark, sf001):
         award_totals_by_category(spark, sf001, 1990, require_rows=True)
 
 
+@pytest.fixture(scope="module")
+def award_store(spark, sf001, tmp_path_factory):
+    from civicseries.sources.awards import ingest_awards
+    base = tmp_path_factory.mktemp("awards")
+    store = str(base / "store")
+    ingest_awards(read_award_actions(spark, os.path.join(sf001, "award_actions.parquet")), store,
+                  str(base / "quarantine"))
+    return store
+
+
+@pytest.mark.parametrize("job,kwargs", [
+    ("award_totals_by_agency", {}), ("award_monthly_totals", {}), ("format_money", {}),
+    ("award_totals_by_category", {}), ("award_totals_by_category", {"fiscal_year_july": 2020, "grain": "monthly",
+                                                                    "month": 3, "column": "recipient_name"}),
+    ("rank_award_categories", {}), ("award_recipient_concentration", {}), ("select_awards", {}),
+    ("filter_entity", {}), ("filter_entity", {"agency": "total"}), ("add_calendar", {}),
+])
+def test_reports_from_store_equal_reports_from_landed_rows(spark, sf001, award_store, job, kwargs):
+    from civicseries.plans import awards
+    fn = getattr(awards, job)
+    landed = fn(spark, sf001, **kwargs)
+    stored = fn(spark, sf001, store=award_store, **kwargs)
+    assert landed.columns == stored.columns
+    assert landed.count() == stored.count() > 0
+    assert landed.exceptAll(stored).count() == 0 and stored.exceptAll(landed).count() == 0
+
+
+def test_store_reports_read_only_their_columns(spark, sf001, award_store):
+    from civicseries.plans.awards import award_totals_by_category
+    plan = award_totals_by_category(spark, sf001, store=award_store)._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "award_description" not in scan and "PushedFilters" in scan and "action_date" in scan
+
+
 def test_category_scan_pushes_filters_and_prunes(spark, sf001):
     from civicseries.plans.awards import award_totals_by_category
     plan = award_totals_by_category(spark, sf001)._jdf.queryExecution().executedPlan().toString()
