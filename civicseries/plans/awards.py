@@ -224,6 +224,7 @@ def distinct_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agency menu: ``Total`` first, then each distinct agency slug in binary order."""
     slugs = (_raw(spark, data_dir).where(F.col("awarding_agency_name").isNotNull())
              .select(agency_slug(F.col("awarding_agency_name")).alias("agency")).distinct())
+    # One ordered window over the distinct agencies: a menu of tens of names, however many rows.
     ranked = slugs.withColumn("position", (F.row_number().over(Window.orderBy("agency")) + 1).cast("int"))
     total = slugs.sparkSession.createDataFrame([("Total", 1)], "agency string, position int")
     return total.unionByName(ranked)
