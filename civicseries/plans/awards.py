@@ -11,6 +11,7 @@ from civicseries.functions.display import category_label, format_money as money_
 from civicseries.functions.names import agency_slug, strip_ws
 from civicseries.functions.periods import fiscal_year, period_bounds, period_label
 from civicseries.operators.fill import fill_months
+from civicseries.operators.ranking import rank_within
 from civicseries.session import run_dir
 from civicseries.streaming.awards import run_stream, stream_paths
 from civicseries.sources.awards import (
@@ -23,6 +24,10 @@ CATEGORY_COLUMNS = [
     "funding_sub_agency_name", "recipient_name", "cfda_title",
 ]
 
+# Category columns whose values grow with the data; the others are catalogues of agencies and
+# programs, a few thousand values a year at most.
+UNBOUNDED_CATEGORIES = {"recipient_name"}
+
 # Assistance type codes of the grant group (block, formula, project and cooperative agreements).
 GRANT_TYPE_CODES = ["02", "03", "04", "05"]
 
@@ -171,9 +176,12 @@ def rank_award_categories(spark: SparkSession, data_dir: str,
     totals = (cats.groupBy(fiscal_year(F.col("action_date"), 7).alias("fiscal_year"), "category")
                   .agg(F.coalesce(F.sum("federal_action_obligation"), F.lit(0)).cast("double")
                        .alias("federal_action_obligation")))
-    w = Window.partitionBy("fiscal_year").orderBy(F.col("federal_action_obligation").desc(),
-                                                  F.col("category").asc())
-    return totals.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.col("federal_action_obligation").desc(), F.col("category").asc()]
+    if column in UNBOUNDED_CATEGORIES:
+        # Recipients grow with the data, so their ranks come from a global sort, not one task per year.
+        return rank_within(totals, ["fiscal_year"], order)
+    return totals.withColumn("rank", F.row_number().over(Window.partitionBy("fiscal_year").orderBy(*order))
+                             .cast("int"))
 
 
 def recipient_concentration(rows: DataFrame, top: int = 10) -> DataFrame:

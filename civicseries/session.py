@@ -56,3 +56,15 @@ def join_small(
     """
     bounded = small.limit(max_rows + 1).count() <= max_rows
     return big.join(F.broadcast(small) if bounded else small, on, how)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written under the shared checkpoint folder.
+
+    Later jobs read the written copy, so a plan used several times is not
+    recomputed, and a lost executor costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)

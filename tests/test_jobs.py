@@ -392,6 +392,17 @@ def test_store_reports_read_only_their_columns(spark, sf001, award_store):
     assert "award_description" not in scan and "PushedFilters" in scan and "action_date" in scan
 
 
+def test_recipient_ranks_by_global_sort_equal_window_ranks(spark, sf001):
+    from pyspark.sql import Window
+    from civicseries.plans.awards import rank_award_categories
+    got = rank_award_categories(spark, sf001, "recipient_name")
+    order = [F.col("federal_action_obligation").desc(), F.col("category").asc()]
+    want = got.drop("rank").withColumn("rank", F.row_number().over(
+        Window.partitionBy("fiscal_year").orderBy(*order)).cast("int"))
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_category_scan_pushes_filters_and_prunes(spark, sf001):
     from civicseries.plans.awards import award_totals_by_category
     plan = award_totals_by_category(spark, sf001)._jdf.queryExecution().executedPlan().toString()
