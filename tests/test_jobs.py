@@ -403,6 +403,33 @@ def test_recipient_ranks_by_global_sort_equal_window_ranks(spark, sf001):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_stream_restart_with_new_files_and_repeats_across_batches(spark, sf001, tmp_path):
+    from civicseries.plans.awards import STREAM_COLUMNS
+    from civicseries.streaming.awards import run_stream, stream_paths
+    src = os.path.join(sf001, "award_actions.parquet")
+    land = tmp_path / "land"
+    land.mkdir()
+    con = duckdb.connect()
+    part = "hash(assistance_transaction_unique_key) % 3"
+    for i in range(2):
+        con.execute(f"COPY (SELECT * FROM '{src}' WHERE {part} = {i}) "
+                    f"TO '{land}/award_actions_{i}.parquet' (FORMAT parquet)")
+    paths = stream_paths(str(tmp_path / "run"))
+    args = (str(land), "award_actions*.parquet", paths["store"], paths["quarantine"], paths["checkpoint"])
+    run_stream(spark, *args)
+    first = spark.read.parquet(paths["store"]).count()
+    # A file landing after a stop, which also repeats rows already stored from the first file.
+    con.execute(f"COPY (SELECT * FROM '{src}' WHERE {part} = 2 UNION ALL "
+                f"(SELECT * FROM '{land}/award_actions_0.parquet' LIMIT 50)) "
+                f"TO '{land}/award_actions_2.parquet' (FORMAT parquet)")
+    run_stream(spark, *args)
+    run_stream(spark, *args)
+    store = spark.read.parquet(paths["store"]).select(*STREAM_COLUMNS)
+    expected = valid_awards(read_award_actions(spark, src), STREAM_COLUMNS)
+    assert 0 < first < store.count() == expected.count()
+    assert store.exceptAll(expected).count() == 0 and expected.exceptAll(store).count() == 0
+
+
 def test_category_scan_pushes_filters_and_prunes(spark, sf001):
     from civicseries.plans.awards import award_totals_by_category
     plan = award_totals_by_category(spark, sf001)._jdf.queryExecution().executedPlan().toString()
