@@ -9,7 +9,6 @@ import math
 import os
 
 import duckdb
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
