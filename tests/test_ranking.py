@@ -32,3 +32,16 @@ def test_ranks_without_tiebreak_are_a_permutation(spark):
     got = rank_within(df, ["g"], [F.col("amount").desc()], partitions=4)
     ranks = sorted(r["rank"] for r in got.collect())
     assert ranks == list(range(1, df.count() + 1))
+
+
+def test_global_row_numbers_without_keys(spark):
+    df = _rows(spark)
+    order = [F.col("name").asc()]
+    got = rank_within(df, [], order, name="position", partitions=5)
+    want = df.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_empty_input(spark):
+    df = _rows(spark).where(F.lit(False))
+    assert rank_within(df, ["g"], [F.col("name").asc()]).count() == 0
