@@ -48,8 +48,13 @@ def write_batch(batch: DataFrame, store: str, quarantine: str) -> None:
 
 
 def run_stream(spark: SparkSession, source_dir: str, glob: str, store: str, quarantine: str,
-               checkpoint: str, files_per_batch: int = 1) -> None:
-    """Consume every available file matching ``glob`` under ``source_dir``, then stop."""
+               checkpoint: str, files_per_batch: int = 64) -> None:
+    """Consume every available file matching ``glob`` under ``source_dir``, then stop.
+
+    Each micro-batch takes up to ``files_per_batch`` files: every batch reads
+    the stored digests of the fiscal years it touches, so fewer, larger
+    batches read the store fewer times.  Results do not depend on it.
+    """
     stream = (spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", glob)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
     query = (stream.writeStream.foreachBatch(lambda df, _id: write_batch(df, store, quarantine))

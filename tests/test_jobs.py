@@ -415,14 +415,14 @@ def test_stream_restart_with_new_files_and_repeats_across_batches(spark, sf001,
                     f"TO '{land}/award_actions_{i}.parquet' (FORMAT parquet)")
     paths = stream_paths(str(tmp_path / "run"))
     args = (str(land), "award_actions*.parquet", paths["store"], paths["quarantine"], paths["checkpoint"])
-    run_stream(spark, *args)
+    run_stream(spark, *args, files_per_batch=1)
     first = spark.read.parquet(paths["store"]).count()
     # A file landing after a stop, which also repeats rows already stored from the first file.
     con.execute(f"COPY (SELECT * FROM '{src}' WHERE {part} = 2 UNION ALL "
                 f"(SELECT * FROM '{land}/award_actions_0.parquet' LIMIT 50)) "
                 f"TO '{land}/award_actions_2.parquet' (FORMAT parquet)")
     run_stream(spark, *args)
-    run_stream(spark, *args)
+    run_stream(spark, *args, files_per_batch=1)
     store = spark.read.parquet(paths["store"]).select(*STREAM_COLUMNS)
     expected = valid_awards(read_award_actions(spark, src), STREAM_COLUMNS)
     assert 0 < first < store.count() == expected.count()
