@@ -94,11 +94,13 @@ def _typed_projection(columns: list[str]) -> list[Column]:
     return out
 
 
-def valid_awards(raw: DataFrame, columns: list[str] | None = None, distinct: bool = True) -> DataFrame:
+def valid_awards(raw: DataFrame, columns: list[str] | None = None, distinct: bool = True,
+                 keep_digest: bool = False) -> DataFrame:
     """Distinct valid award rows, typed, restricted to ``columns`` (default all).
 
     Filters on raw columns placed before this call (for example a date range
-    on the ISO text) reach the Parquet scan.
+    on the ISO text) reach the Parquet scan.  ``keep_digest`` also returns the
+    whole-row digest, which stores keep so later loads can recognise rows.
     """
     columns = columns or TYPED_COLUMNS
     date_ok, amount_ok = _checks()
@@ -112,7 +114,9 @@ def valid_awards(raw: DataFrame, columns: list[str] | None = None, distinct: boo
         # Keeping the first of each digest instead sorts every row, which only pays off
         # when the long description rides along and would otherwise be a grouping key.
         checked = checked.dropDuplicates([DIGEST]) if LONG_TEXT & wanted else checked.distinct()
-    return checked.select(*_typed_projection(columns))
+    elif keep_digest:
+        checked = checked.withColumn(DIGEST, row_digest(raw))
+    return checked.select(*_typed_projection(columns), *([F.col(DIGEST)] if keep_digest else []))
 
 
 def invalid_awards(raw: DataFrame) -> DataFrame:
@@ -128,16 +132,21 @@ def invalid_awards(raw: DataFrame) -> DataFrame:
 def ingest_awards(raw: DataFrame, store_path: str, quarantine_path: str) -> None:
     """Write valid rows partitioned by ``fiscal_year`` and invalid rows to quarantine.
 
+    Both keep the whole-row digest and share the streaming load's layout, so
+    a stream of later extracts can continue into the same store.
+
     Partitions are overwritten dynamically, so a rerun over the same input
     leaves the store unchanged and other years untouched.  The write follows
     the de-duplicating shuffle, which spreads rows evenly by digest; each task
     writes one file per fiscal year it holds, so no year, however large, is
     funnelled through a single task.
     """
-    (valid_awards(raw)
+    (valid_awards(raw, keep_digest=True)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("fiscal_year").parquet(store_path))
-    invalid_awards(raw).write.mode("overwrite").parquet(quarantine_path)
+    (invalid_awards(raw).withColumn(DIGEST, row_digest(raw))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("fiscal_year").parquet(quarantine_path))
 
 
 def read_award_store(spark: SparkSession, store_path: str) -> DataFrame:
@@ -171,7 +180,7 @@ def append_new_years(raw: DataFrame, store_path: str) -> list[int]:
     pending = [y for y in years if not (y in stored and _exists(spark, _marker(store_path, y)))]
     if not pending:
         return []
-    (valid_awards(raw.where(F.col("fiscal_year").isin(pending)))
+    (valid_awards(raw.where(F.col("fiscal_year").isin(pending)), keep_digest=True)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("fiscal_year").parquet(store_path))
     marks = spark.createDataFrame([(y,) for y in pending], "fiscal_year int") \

@@ -429,6 +429,20 @@ def test_stream_restart_with_new_files_and_repeats_across_batches(spark, sf001,
     assert store.exceptAll(expected).count() == 0 and expected.exceptAll(store).count() == 0
 
 
+def test_stream_continues_a_batch_loaded_store(spark, sf001, tmp_path):
+    from civicseries.sources.awards import ingest_awards
+    from civicseries.streaming.awards import run_stream, stream_paths
+    paths = stream_paths(str(tmp_path / "awards"))
+    raw = read_award_actions(spark, os.path.join(sf001, "award_actions.parquet"))
+    ingest_awards(raw, paths["store"], paths["quarantine"])
+    stored = spark.read.parquet(paths["store"]).count()
+    quarantined = spark.read.parquet(paths["quarantine"]).count()
+    assert stored > 0 and quarantined > 0
+    run_stream(spark, sf001, "award_actions*.parquet", paths["store"], paths["quarantine"], paths["checkpoint"])
+    assert spark.read.parquet(paths["store"]).count() == stored
+    assert spark.read.parquet(paths["quarantine"]).count() == quarantined
+
+
 def test_category_scan_pushes_filters_and_prunes(spark, sf001):
     from civicseries.plans.awards import award_totals_by_category
     plan = award_totals_by_category(spark, sf001)._jdf.queryExecution().executedPlan().toString()
