@@ -11,7 +11,6 @@ between sets of different groups.  Shingles and sets are told apart by 64-bit ha
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -84,39 +83,37 @@ def _needed(n):
     return -(-PERCENT * n // 100)
 
 
-def shingle_sets(docs: DataFrame, part: str) -> DataFrame:
-    """doc_id, set key and size n of each text, with ``tokens``: its set, its prefix or none of it.
+def shingle_set(text: Column, part: str) -> Column:
+    """Struct of the key and size n of a text's set, and ``tokens``: the set ("all"), its "prefix" or "none" of it.
 
     The prefix is the smallest hashes, so many that linked sets have at least
-    ``1 + n / 10`` of them in common.  Texts without words have a null key.
+    ``1 + n / 10`` of them in common.  A text without words has a null key.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler()
-        for b in batches:
-            rows = []
-            for text in b["text"]:
-                s = shingler.set_of(text)
-                n = len(s)
-                keep = {"none": 0, "all": n, "prefix": n - _needed(n) + 1 + n // 10 if n else 0}[part]
-                rows.append((_set_key(s) if n else None, n, s[:keep].view(np.int64)))
-            made = pd.DataFrame(rows, columns=["key", "n", "tokens"])
-            made["key"] = made["key"].astype("Int64")
-            made.insert(0, "doc_id", b["doc_id"].array)
-            yield made
-
-    slim = texts(docs)
-    return slim.mapInPandas(run, f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, key bigint, n int, tokens array<bigint>")
+    @F.pandas_udf("key bigint, n int, tokens array<bigint>")
+    def made(values: pd.Series) -> pd.DataFrame:
+        shingler, rows = Shingler(), []
+        for value in values:
+            s = shingler.set_of(value)
+            n = len(s)
+            keep = {"none": 0, "all": n, "prefix": n - _needed(n) + 1 + n // 10 if n else 0}[part]
+            rows.append((_set_key(s) if n else None, n, s[:keep].view(np.int64)))
+        return pd.DataFrame(rows, columns=["key", "n", "tokens"]).astype({"key": "Int64"})
+
+    return made(text)
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
     """Distinct sets that may be linked: (key, n, tokens), where ``tokens`` are those in other sets too, rarest first."""
-    prefixes = shingle_sets(docs, "prefix").select("doc_id", "key", "n", F.explode("tokens").alias("token"))
+    docs = texts(docs)
+    prefixes = (docs.select("doc_id", shingle_set(F.col("text"), "prefix").alias("s"))
+                .select("doc_id", "s.key", "s.n", F.explode("s.tokens").alias("token")))
     shared = prefixes.groupBy("token").agg(F.min("key").alias("a"), F.max("key").alias("b")).filter("a < b").select("token")
     likely = (prefixes.drop("key").join(shared, "token").groupBy("doc_id", "n").count()
               .filter(F.col("count") >= 1 + F.floor(F.col("n") / 10)).select(F.col("doc_id").alias("likely")).distinct())
     sets = checkpointed(
-        shingle_sets(docs.join(likely, docs["doc_id"].eqNullSafe(F.col("likely")), "left_semi"), "all")
-        .filter("key is not null").select("key", "n", "tokens").dropDuplicates(["key"]))
+        docs.join(likely, docs["doc_id"].eqNullSafe(F.col("likely")), "left_semi")
+        .select(shingle_set(F.col("text"), "all").alias("s")).select("s.*")
+        .filter("key is not null").dropDuplicates(["key"]))
     tokens = sets.select("key", "n", F.explode("tokens").alias("token"))
     held = tokens.groupBy("token").agg(F.count("*").alias("held")).filter("held > 1")
     return checkpointed(
@@ -184,6 +181,15 @@ def similar_sets(docs: DataFrame) -> DataFrame:
     return groups
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """doc_id, ``copy`` (the text's hash), n_shingles and ``root``, the group, of every row; null for texts without words."""
+    signed = checkpointed(texts(docs).select("doc_id", F.xxhash64("text").alias("copy"), shingle_set(F.col("text"), "none").alias("s"))
+                          .select("doc_id", "copy", "s.key", F.col("s.n").cast("bigint").alias("n_shingles")))
+    groups = similar_sets(docs)
+    return (signed.join(groups, F.col("key") == F.col("node"), "left")
+            .select("doc_id", "copy", "n_shingles", F.coalesce("root", "key").alias("root")))
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
 
@@ -192,13 +198,24 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     with nothing; repeated rows are linked with each other and returned as often; an
     empty table gives no rows; other columns are ignored.
     """
-    signed = checkpointed(shingle_sets(docs, "none").select("doc_id", "key", F.col("n").cast("bigint").alias("n_shingles")))
-    groups = similar_sets(docs)
-    sets = (signed.filter("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
-            .join(groups, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("root", "key").alias("root")))
-    least = sets.groupBy("root").agg(F.min("first").alias("component_id"))
-    known = sets.join(least, "root").select("key", "component_id")
-    return signed.join(known, "key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    rows = _grouped(docs)
+    least = rows.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(least, "root", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with one document left of each group, the one with the smallest doc_id.
+
+    Documents without words stay; of rows with equal doc_id and text one stays.
+    """
+    rows, one = _grouped(docs), F.struct("doc_id", "copy")
+    kept = (rows.filter("root is not null").groupBy("root").agg(F.min(one).alias("one")).select("one")
+            .union(rows.filter("root is null").select(one).distinct()).select(F.col("one.doc_id").alias("k"), F.col("one.copy").alias("c")))
+    copy = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    found = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", copy.alias("copy"))
+    return (found.join(kept, F.col("doc_id").eqNullSafe(F.col("k")) & (F.col("copy") == F.col("c")), "left_semi")
+            .dropDuplicates(["doc_id", "copy"]).select("row.*"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

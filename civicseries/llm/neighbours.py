@@ -71,7 +71,7 @@ def _kept(edges: DataFrame, degree: int) -> DataFrame:
             .withColumn("k", F.row_number().over(best)).filter(F.col("k") <= degree).drop("k"))
 
 
-def neighbour_graph(nodes: DataFrame, degree: int = 16, orders: int = 4, rounds: int = 2) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, degree: int = 24, orders: int = 4, rounds: int = 3) -> DataFrame:
     """Edges (node, other, near) from every vector of ``nodes`` (node, vector) to ``degree`` near ones.
 
     Each of ``orders`` random orders gives first neighbours; ``rounds`` of NN-descent improve them.
@@ -115,31 +115,42 @@ def neighbour_graph(nodes: DataFrame, degree: int = 16, orders: int = 4, rounds:
     return edges
 
 
-def graph_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, width: int = 24, steps: int = 3) -> DataFrame:
-    """(query_id, node, score) of the vectors that greedy walks meet.
+def graph_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, width: int = 96, steps: int = 8) -> DataFrame:
+    """(query_id, node): the ``width`` nearest vectors that a greedy walk of each query meets.
 
-    ``queries`` has query_id, vector and the node to start at.  In each step the ``width``
-    nearest vectors met so far are asked for their neighbours.
+    ``queries`` has query_id, vector and the node to start at.  In every step the nearest
+    vectors met so far are asked for their neighbours, each once, until no query finds a
+    nearer one or ``steps`` have been made.
     """
-    ask = queries.select("query_id", F.col("vector").alias("asked"))
+    directions = nodes.select(F.col("node").alias("other"), _direction("vector").alias("direction"))
+    adjacent = checkpointed(graph.select("node", "other").join(directions, "other").groupBy("node")
+                            .agg(F.collect_list(F.struct("other", "direction")).alias("others")))
+    asked = checkpointed(queries.select("query_id", _direction("vector").alias("asked")))
 
-    def scored(found: DataFrame) -> DataFrame:
-        return (found.join(nodes, "node").join(ask, "query_id")
-                .select("query_id", "node", cosine("asked", "vector").alias("score"), F.lit(False).alias("asked_on")))
-
-    met = checkpointed(scored(queries.select("query_id", "node")))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "node")
-    for _ in range(steps + 1):
-        ranked = met.withColumn("near", F.row_number().over(best) <= width)
-        fresh = ranked.filter("near and not asked_on").select("query_id", "node")
-        others = (fresh.join(graph, "node").select("query_id", F.col("other").alias("node")).distinct()
-                  .join(met.select("query_id", "node"), ["query_id", "node"], "left_anti"))
-        met = checkpointed(ranked.select("query_id", "node", "score", (F.col("asked_on") | F.col("near")).alias("asked_on"))
-                           .union(scored(others)))
-    return met.select("query_id", "node", "score")
-
-
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, degree: int = 16) -> DataFrame:
+    def looked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found = []
+            for query, wanted, others in zip(b["query_id"], b["asked"], b["others"]):
+                m = np.frombuffer(b"".join([x["direction"] for x in others]), dtype=np.float16).reshape(len(others), -1)
+                near = m.astype(np.float32) @ np.frombuffer(wanted, dtype=np.float16).astype(np.float32)
+                found.append(pd.DataFrame({"query_id": query, "node": [x["other"] for x in others], "near": near}))
+            yield pd.concat(found or [pd.DataFrame({"query_id": [], "node": [], "near": []})])
+
+    schema = ", ".join(f"{c} {queries.schema[c].dataType.simpleString()}" for c in ("query_id", "node")) + ", near float"
+    best = Window.partitionBy("query_id").orderBy(F.desc("near"), "node")
+    met = queries.select("query_id", "node", F.lit(1.0).cast("float").alias("near"), F.lit(False).alias("done"))
+    for _ in range(steps):
+        found = (met.filter("not done").join(asked, "query_id").join(adjacent, "node")
+                 .select("query_id", "asked", "others").mapInPandas(looked, schema))
+        met = checkpointed(met.withColumn("done", F.lit(True)).union(found.withColumn("done", F.lit(False)))
+                           .groupBy("query_id", "node").agg(F.max("near").alias("near"), F.max("done").alias("done"))
+                           .withColumn("k", F.row_number().over(best)).filter(F.col("k") <= width).drop("k"))
+        if met.filter("not done").isEmpty():
+            break
+    return met.select("query_id", "node")
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, degree: int = 24) -> DataFrame:
     """The ``k`` nearest other vectors found for each query, of a table (vec_id, embedding).
 
     ``is_query`` picks the queries by vec_id.  Returns query_id, rank from 1, vec_id and
@@ -152,7 +163,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, degree: int = 16)
     nodes = checkpointed(rows.groupBy("vector").agg(F.min("vec_id").alias("node")))
     graph = neighbour_graph(nodes, degree)
     queries = checkpointed(rows.filter(is_query).withColumnRenamed("vec_id", "query_id").join(nodes, "vector"))
-    found = graph_search(queries, nodes, graph)
+    found = (graph_search(queries, nodes, graph).join(nodes, "node")
+             .join(queries.select("query_id", F.col("vector").alias("asked")), "query_id")
+             .select("query_id", "node", cosine("asked", "vector").alias("score")))
     # A node's k + 1 first ids suffice, as all have one score and one may be the query's own.
     first = Window.partitionBy("vector").orderBy("vec_id")
     members = (rows.withColumn("m", F.row_number().over(first)).filter(F.col("m") <= k + 1)

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from civicseries.llm.text import texts
 from civicseries.session import table
 
+#: The vocabulary used by default.
+MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 PART = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Parts that a worker remembers; it starts afresh when they are reached.
@@ -136,5 +138,5 @@ def encoding_digests(docs: DataFrame, model: bytes) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Digests of the encoding of every landed document; the model defaults to the one in ``TOKENIZER_DIR``."""
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
     return encoding_digests(table(spark, data_dir, "documents"), read_model(spark, path))
