@@ -14,8 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicseries.llm.text import texts
-from civicseries.session import table
+from civicseries.llm.text import landed_documents, texts
 
 UNKNOWN = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -93,7 +92,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns doc_id, held_out, lang_pred, score and accepted.  A text that is null or has
     no letter gets ``und``; repeated rows are judged alike; an empty table gives no rows.
     """
-    docs = table(spark, data_dir, "documents")
+    docs = landed_documents(spark, data_dir)
     learned = learn(docs.filter(~held_out(F.col("doc_id"))))
     judged = texts(docs).select("doc_id", predicted(F.col("text"), learned).alias("p"))
     return judged.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("p.lang").alias("lang_pred"),

@@ -11,6 +11,7 @@ between sets of different groups.  Shingles and sets are told apart by 64-bit ha
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicseries.llm.components import components
-from civicseries.llm.text import texts
-from civicseries.session import checkpointed, table
+from civicseries.llm.text import landed_documents, texts
+from civicseries.session import checkpointed
 
 SHINGLE = 5
 #: Links need this many percent of the union in common.
@@ -42,36 +43,50 @@ def _stirred(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-class Shingler:
-    """Hashed shingle sets of texts; all words of a text are hashed at once by prefix sums."""
-
-    def __init__(self) -> None:
-        self.powers = self.inverse = np.ones(1, dtype=np.uint64)
-
-    def _reserve(self, n: int) -> None:
-        if len(self.powers) < n:
-            size = max(n, 1 << 16)
-            back = np.uint64(pow(int(FACTOR), -1, 2**64))
-            self.powers, self.inverse = (np.concatenate([[np.uint64(1)], np.cumprod(np.full(size, f, dtype=np.uint64))])
-                                         for f in (FACTOR, back))
-
-    def set_of(self, text: str) -> np.ndarray:
-        """Sorted distinct hashes of the text's shingles; a text of fewer words is one shingle."""
-        data = LOWER[np.frombuffer(text.encode(), dtype=np.uint8)]
-        self._reserve(len(data) + 1)
-        edges = np.diff(np.concatenate([[False], ~BLANK[data], [False]]).view(np.int8))
-        starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-        if not len(starts):
-            return np.empty(0, dtype=np.uint64)
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE[data] * self.powers[:len(data)])])
-        words = _stirred((sums[ends] - sums[starts]) * self.inverse[starts])
-        if len(words) < SHINGLE:
-            return _stirred((words * PLACE[:len(words)]).sum(keepdims=True) + np.uint64(len(words)))
-        last = len(words) - SHINGLE + 1
-        total = words[:last] * PLACE[0]
-        for k in range(1, SHINGLE):
-            total += words[k:last + k] * PLACE[k]
-        return np.unique(_stirred(total))
+def _powers(factor: int, n: int) -> np.ndarray:
+    steps = np.full(n + 1, factor, dtype=np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
+def shingle_hashes(values: Iterable[str], together: int = 1 << 18) -> Iterator[np.ndarray]:
+    """Sorted distinct hashes of each text's shingles; a text of fewer words is one shingle.
+
+    Words and shingles are hashed by prefix sums over ``together`` bytes of texts or a longer one.
+    """
+    powers = inverse = np.empty(0, dtype=np.uint64)
+    texts, size = [], 0
+
+    def hashed() -> Iterator[np.ndarray]:
+        nonlocal powers, inverse
+        data = LOWER[np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)]
+        if len(powers) <= len(data):
+            powers, inverse = _powers(int(FACTOR), len(data)), _powers(pow(int(FACTOR), -1, 2**64), len(data))
+        edges = np.diff(np.concatenate([[True], BLANK[data]]).view(np.int8))
+        starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE[data] * powers[:len(data)])])
+        words = _stirred((sums[ends] - sums[starts]) * inverse[starts])
+        total = np.zeros(max(len(words) - SHINGLE + 1, 0), dtype=np.uint64)
+        for k in range(SHINGLE):
+            total += words[k:k + len(total)] * PLACE[k]
+        total = _stirred(total)
+        first = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
+        for i, j in zip(first, first[1:]):
+            if j - i < SHINGLE:
+                yield _stirred((words[i:j] * PLACE[:j - i]).sum(keepdims=True) + np.uint64(j - i))[:j - i]
+                continue
+            found = np.sort(total[i:j - SHINGLE + 1])
+            yield found[np.concatenate([[True], found[1:] != found[:-1]])]
+
+    for value in values:
+        text = value.encode()
+        if texts and size + len(text) > together:
+            yield from hashed()
+            texts, size = [], 0
+        texts.append(text)
+        size += len(text)
+    if texts:
+        yield from hashed()
 
 
 def _set_key(hashes: np.ndarray) -> int:
@@ -91,9 +106,8 @@ def shingle_set(text: Column, part: str) -> Column:
     """
     @F.pandas_udf("key bigint, n int, tokens array<bigint>")
     def made(values: pd.Series) -> pd.DataFrame:
-        shingler, rows = Shingler(), []
-        for value in values:
-            s = shingler.set_of(value)
+        rows = []
+        for s in shingle_hashes(values):
             n = len(s)
             keep = {"none": 0, "all": n, "prefix": n - _needed(n) + 1 + n // 10 if n else 0}[part]
             rows.append((_set_key(s) if n else None, n, s[:keep].view(np.int64)))
@@ -220,4 +234,4 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near copies among the landed documents."""
-    return near_copy_groups(table(spark, data_dir, "documents"))
+    return near_copy_groups(landed_documents(spark, data_dir))

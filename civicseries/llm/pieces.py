@@ -19,8 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicseries.llm.text import texts
-from civicseries.session import table
+from civicseries.llm.text import landed_documents, texts
 
 #: The vocabulary used by default.
 MODEL = "piece_bpe_32k.model"
@@ -139,4 +138,4 @@ def encoding_digests(docs: DataFrame, model: bytes) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Digests of the encoding of every landed document; the model defaults to the one in ``TOKENIZER_DIR``."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    return encoding_digests(table(spark, data_dir, "documents"), read_model(spark, path))
+    return encoding_digests(landed_documents(spark, data_dir), read_model(spark, path))

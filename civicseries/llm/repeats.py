@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicseries.llm.suffix_sort import sort_suffixes
-from civicseries.llm.text import texts
-from civicseries.session import checkpointed, table
+from civicseries.llm.text import landed_documents, texts
+from civicseries.session import checkpointed
 
 SPAN, GRAM = 200, 32
 #: Strings that hold one anchor start at most this far before it.
@@ -34,6 +34,15 @@ BACK = np.uint64(pow(int(FACTOR), -1, 2**64))
 BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
 
+def _powers(n: int, held: list[np.ndarray] = []) -> list[np.ndarray]:
+    """Powers of FACTOR and of its inverse up to the ``n``-th at least, kept between calls."""
+    if not held or len(held[0]) <= n:
+        steps = np.full((2, max(n, 1 << 14) + 1), [[FACTOR], [BACK]], dtype=np.uint64)
+        steps[:, 0] = 1
+        held[:] = np.cumprod(steps, axis=1)
+    return held
+
+
 def _slide(x: np.ndarray, width: int, best) -> np.ndarray:
     """``best`` (np.minimum or np.maximum) of every ``width`` neighbours, in linear time."""
     worst = np.uint64(2**64 - 1 if best is np.minimum else 0)
@@ -49,8 +58,7 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(data)
     if n < SPAN:
         return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.uint64)
-    powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, FACTOR, dtype=np.uint64)]))
-    inverse = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, BACK, dtype=np.uint64)]))
+    powers, inverse = _powers(n)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE[np.frombuffer(data, dtype=np.uint8)] * powers[:n])])
 
     def stirred(start, end):
@@ -246,6 +254,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the removal of repeated strings takes from every landed document."""
-    done = without_repeats(table(spark, data_dir, "documents"))
+    done = without_repeats(landed_documents(spark, data_dir))
     return done.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("bigint").alias("n_removed"),
                        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -14,8 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicseries.llm.text import texts
-from civicseries.session import table
+from civicseries.llm.text import landed_documents, texts
 
 #: Kinds of known formats in the order of ties, then the judged values.
 KNOWN = ("assign", "access", "hex")
@@ -145,7 +144,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    found = texts(table(spark, data_dir, "documents")).select("doc_id", secret_spans(F.col("text")).alias("found"))
+    found = texts(landed_documents(spark, data_dir)).select("doc_id", secret_spans(F.col("text")).alias("found"))
 
     def number(kind: str) -> Column:
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")

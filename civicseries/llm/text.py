@@ -2,13 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicseries.session import table
+
 #: What separates words: the ASCII white space characters.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 
+#: Rows that Python workers get at a time.  Spark's default of 10,000 is meant for narrow rows.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Sends whole texts to Python workers in batches that fit their memory, unless the session sets a size itself."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
+def landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed documents, for jobs that hand their texts to Python workers."""
+    small_batches(spark)
+    return table(spark, data_dir, "documents")
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` only, null texts as empty ones.
 
