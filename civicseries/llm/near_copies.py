@@ -111,7 +111,9 @@ def shingle_set(text: Column, part: str) -> Column:
             n = len(s)
             keep = {"none": 0, "all": n, "prefix": n - _needed(n) + 1 + n // 10 if n else 0}[part]
             rows.append((_set_key(s) if n else None, n, s[:keep].view(np.int64)))
-        return pd.DataFrame(rows, columns=["key", "n", "tokens"]).astype({"key": "Int64"})
+        keys, sizes, tokens = zip(*rows) if rows else ((), (), ())
+        # Among nulls, plain integers would pass through floats and lose digits.
+        return pd.DataFrame({"key": pd.array(keys, dtype="Int64"), "n": sizes, "tokens": pd.Series(tokens, dtype=object)})
 
     return made(text)
 
@@ -122,7 +124,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
     prefixes = (docs.select("doc_id", shingle_set(F.col("text"), "prefix").alias("s"))
                 .select("doc_id", "s.key", "s.n", F.explode("s.tokens").alias("token")))
     shared = prefixes.groupBy("token").agg(F.min("key").alias("a"), F.max("key").alias("b")).filter("a < b").select("token")
-    likely = (prefixes.drop("key").join(shared, "token").groupBy("doc_id", "n").count()
+    likely = checkpointed(prefixes.drop("key").join(shared, "token").groupBy("doc_id", "n").count()
               .filter(F.col("count") >= 1 + F.floor(F.col("n") / 10)).select(F.col("doc_id").alias("likely")).distinct())
     sets = checkpointed(
         docs.join(likely, docs["doc_id"].eqNullSafe(F.col("likely")), "left_semi")

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicseries.llm.text import prepare
 from civicseries.session import checkpointed, table
 
 #: Vectors compared with each other at the start, in the order of random hyperplanes' signs.
@@ -179,4 +180,5 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, degree: int = 24)
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
+    prepare(spark)
     return nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)

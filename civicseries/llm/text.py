@@ -15,16 +15,22 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 BATCH_ROWS = 1000
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Sends whole texts to Python workers in batches that fit their memory, unless the session sets a size itself."""
+def prepare(spark: SparkSession) -> None:
+    """Sets up a session for jobs over whole texts.
+
+    Texts go to Python workers in batches that fit their memory, unless the session sets a
+    size itself, and the shuffle files of a finished step are removed at once: the steps
+    are checkpointed, so nothing reads them again.
+    """
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if spark.conf.get(setting) == "10000":
         spark.conf.set(setting, str(BATCH_ROWS))
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed documents, for jobs that hand their texts to Python workers."""
-    small_batches(spark)
+    prepare(spark)
     return table(spark, data_dir, "documents")
 
 

@@ -12,25 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicseries.llm import languages, mixing, near_copies, pieces, secrets
-from civicseries.llm.text import small_batches
+from civicseries.llm.text import prepare
 from civicseries.session import run_dir, table
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language is told clearly; texts without letters go."""
-    small_batches(spark)
+    prepare(spark)
     return docs.filter(languages.predicted(docs["text"], languages.learn(docs))["accepted"])
 
 
 def distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    small_batches(spark)
+    prepare(spark)
     return near_copies.without_near_copies(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with their secrets replaced and their lengths renewed."""
-    small_batches(spark)
+    prepare(spark)
     clean = docs.withColumn("text", secrets.redacted(docs["text"]))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
@@ -42,7 +42,7 @@ def weighted(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """doc_id and token ids of every document, with the vocabulary in the folder ``TOKENIZER_DIR``."""
-    small_batches(spark)
+    prepare(spark)
     return pieces.encode(docs, pieces.read_model(spark, os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)))
 
 
