@@ -26,7 +26,7 @@ SHINGLE = 5
 #: Links need this many percent of the union in common.
 PERCENT = 80
 #: Times that list members are compared with a head before all pairs left are.
-HEADS = 3
+HEADS = 2
 
 BLANK = np.zeros(256, dtype=bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -140,13 +140,16 @@ def _candidates(docs: DataFrame) -> DataFrame:
 
 
 def _reachable(a: str, b: str) -> Column:
-    """Whether entries ``a`` and ``b`` of one list can have enough in common, by their sizes and positions."""
+    """Whether ``a`` and ``b`` can have enough in common if this list holds their first common shingle.
+
+    By size, and by position: at most the shingles after the two entries are common too.
+    """
     def of(name: str) -> tuple[Column, Column]:
         return F.col(f"{name}.n"), F.col(f"{name}.at")
 
     (n, i), (m, j) = of(a), of(b)
     return ((100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
-            & ((100 + PERCENT) * (F.least(i, j) + F.least(n - i, m - j)) >= PERCENT * (n + m)))
+            & ((100 + PERCENT) * (1 + F.least(n - i, m - j)) >= PERCENT * (n + m)))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -171,9 +174,12 @@ def similar_sets(docs: DataFrame) -> DataFrame:
         if groups is not None:
             entries = (index.join(groups, F.col("key") == F.col("node"), "left")
                        .select("token", "key", "n", "at", F.coalesce("root", "key").alias("root")))
-        entry = F.struct("root", F.xxhash64("key", F.lit(turn)).alias("draw"), "key", "n", "at")
-        heads = (entries.groupBy("token").agg(F.min(entry).alias("h"), F.max("root").alias("last"))
-                 .filter("h.root < last").select("token", "h"))
+        # The first head is the member with the fewest rare shingles: the one that others were made from.
+        order = F.struct("at", "n") if turn == 0 else F.struct("root", F.xxhash64("key", F.lit(turn)))
+        heads = (entries.groupBy("token")
+                 .agg(F.min(F.struct(order.alias("order"), "root", "key", "n", "at")).alias("h"),
+                      F.min("root").alias("first"), F.max("root").alias("last"))
+                 .filter("first < last").select("token", "h"))
         if turn < HEADS:
             pairs = (entries.select("token", F.struct("root", "key", "n", "at").alias("e")).join(heads, "token")
                      .filter((F.col("e.root") != F.col("h.root")) & _reachable("e", "h"))
