@@ -10,6 +10,7 @@ what precedes them (deep-shallow sorting), which tells how far each reaches toge
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -21,7 +22,7 @@ from civicseries.llm.suffix_sort import sort_suffixes
 from civicseries.llm.text import landed_documents, texts
 from civicseries.session import checkpointed
 
-SPAN, GRAM = 200, 32
+SPAN, GRAM = 200, 64
 #: Strings that hold one anchor start at most this far before it.
 REACH = SPAN - GRAM
 #: Anchors with one key that are sorted together; larger groups are split by longer keys.
@@ -137,7 +138,7 @@ def _edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = (r for b in batches for r in b.itertuples(index=False))
     out: list[tuple[int, int, int]] = []
     for _, group in groupby(rows, key=lambda r: r.key):
-        group = list(group)
+        group = [next(same) for _, same in groupby(group, key=lambda r: r.around)]
         if len(group) < 2:
             continue
         low, high = group[0].low, group[0].high
@@ -151,29 +152,29 @@ def _edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(out, columns=["around", "start", "end"])
 
 
-def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Halves the starts asked of groups larger than TOGETHER, until none is left.
+def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Halves the starts asked of the groups in ``rows``, all larger than TOGETHER, until none is.
 
     All strings from one half of the starts have more bytes in common than the group's
     key, which becomes the new key.  Groups asked for one start only are settled by it:
     they are returned apart.
     """
-    settled = None
+    done, settled = [], []
     while True:
-        large = rows.groupBy("key").count().filter(F.col("count") > TOGETHER).select("key")
-        if large.isEmpty():
-            return rows, settled
-        rest = rows.join(large, "key", "left_anti")
-        split = rows.join(large, "key").drop("key")
-        alone = split.filter("low = high and at >= low and length(bytes) >= at - low + 200").select(
-            "around", (-F.col("low")).alias("start"), (SPAN - F.col("low")).alias("end"))
-        settled = alone if settled is None else settled.union(alone)
         middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
-        halves = (split.filter("low < high")
-                  .withColumn("h", F.explode(F.array(F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high"))))
-                  .select("around", "at", "bytes", "h.low", "h.high").filter("at >= low"))
-        same = F.substring("bytes", F.greatest(F.col("at") - F.col("low") + 1, F.lit(1)), SPAN - F.col("high") + F.col("low"))
-        rows = checkpointed(rest.unionByName(halves.withColumn("key", F.xxhash64(same, "low", "high"))))
+        same = F.substring("bytes", F.col("at") - F.col("low") + 1, SPAN - F.col("high") + F.col("low"))
+        rows = (rows.withColumn("h", F.explode(F.array(F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high"))))
+                .select("around", "at", "bytes", "h.low", "h.high").filter("at >= low and low <= high")
+                .withColumn("key", F.xxhash64(same, "low", "high")))
+        rows = checkpointed(rows)
+        large = rows.groupBy("key").count().filter(F.col("count") > TOGETHER).select("key")
+        done.append(rows.join(large, "key", "left_anti"))
+        rows = rows.join(large, "key")
+        settled.append(rows.filter("low = high").filter(F.length("bytes") >= F.col("at") - F.col("low") + SPAN).select(
+            "around", (-F.col("low")).alias("start"), (SPAN - F.col("low")).alias("end")))
+        rows = rows.filter("low < high")
+        if rows.isEmpty():
+            return reduce(DataFrame.unionByName, done), reduce(DataFrame.union, settled)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -181,16 +182,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     A text is repeated against other texts and itself here, not against its own copies.
     """
-    keyed = texts(docs).select("text", F.xxhash64("text").alias("key"))
+    keyed = texts(docs).select("doc_id", "text", F.xxhash64("text").alias("key"))
+    kind = keyed.schema["doc_id"].dataType.simpleString()
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            parts = []
-            for key, text in zip(b["key"], b["text"]):
-                at, grams, around = anchors(text.encode())
-                parts.append((grams.view(np.int64), around.view(np.int64), np.full(len(at), key), at.astype(np.int32)))
-            yield pd.DataFrame(dict(zip(("gram", "around", "key", "at"), map(np.concatenate, zip(*parts))))) if parts else \
-                pd.DataFrame({"gram": [], "around": [], "key": [], "at": []})
+            at, grams, around = zip(*(anchors(t.encode()) for t in b["text"])) if len(b) else ([np.empty(0)],) * 3
+            own = b[["doc_id", "key"]].take(np.repeat(np.arange(len(b)), [len(a) for a in at][:len(b)])).reset_index(drop=True)
+            yield own.assign(gram=np.concatenate(grams).view(np.int64), around=np.concatenate(around).view(np.int64), at=np.concatenate(at))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -199,24 +198,29 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 data = text.encode()
                 for p in places:
                     start = max(p["at"] - REACH, 0)
-                    rows.append((p["gram"], p["around"], p["at"] - start, data[start:p["at"] + SPAN], 0, REACH))
-            yield pd.DataFrame(rows, columns=["key", "around", "at", "bytes", "low", "high"])
+                    rows.append((p["gram"], p["around"], p["at"] - start, data[start:p["at"] + SPAN], 0, REACH, p["several"]))
+            yield pd.DataFrame(rows, columns=["key", "around", "at", "bytes", "low", "high", "several"])
 
-    found = keyed.filter(F.octet_length("text") >= SPAN).mapInPandas(find, "gram bigint, around bigint, key bigint, at int")
+    found = keyed.filter(F.octet_length("text") >= SPAN).mapInPandas(
+        find, f"doc_id {kind}, key bigint, gram bigint, around bigint, at int")
     place = F.struct("key", "at")
-    kinds = checkpointed(found.groupBy("gram", "around").agg(F.min(place).alias("one"), F.max(place).alias("other")))
-    several = kinds.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
-    wanted = (kinds.join(several, "gram").groupBy(F.col("one.key").alias("key"))
-              .agg(F.collect_list(F.struct("gram", "around", F.col("one.at").alias("at"))).alias("places")))
-    around = checkpointed(keyed.join(wanted, "key")
-                          .mapInPandas(cut, "key bigint, around bigint, at int, bytes binary, low int, high int")
-                          .dropDuplicates(["key", "around"]))
-    rows, settled = _split(around)
-    edges = (rows.repartition("key").sortWithinPartitions("key")
+    kinds = (found.groupBy("gram", "around").agg(F.min(F.struct(place.alias("p"), "doc_id")).alias("one"), F.max(place).alias("other"))
+             .select("gram", "around", "one.p.key", "one.p.at", "one.doc_id", (F.col("one.p") != F.col("other")).alias("again")))
+    several = kinds.groupBy("gram").agg(F.count("*").alias("several")).filter("several > 1")
+    kinds = checkpointed(kinds.join(several, "gram", "left").filter("again or several is not null"))
+    # The first document with a text stands for all of its copies.
+    wanted = (kinds.filter("several is not null").groupBy("key", F.col("doc_id").alias("first"))
+              .agg(F.collect_list(F.struct("gram", "around", "at", "several")).alias("places")))
+    rows = (keyed.join(wanted, (keyed["key"] == wanted["key"]) & F.col("doc_id").eqNullSafe(F.col("first"))).select("text", "places")
+            .mapInPandas(cut, "key bigint, around bigint, at int, bytes binary, low int, high int, several bigint"))
+    covered = kinds.filter("again").select("around", F.lit(-REACH).alias("start"), F.lit(SPAN).alias("end"))
+    if not kinds.filter(F.col("several") > TOGETHER).isEmpty():
+        parts, settled = _split(rows.filter(F.col("several") > TOGETHER).drop("several").dropDuplicates(["key", "around"]))
+        rows = rows.filter(F.col("several") <= TOGETHER).drop("several").unionByName(parts)
+        covered = covered.union(settled)
+    edges = (rows.drop("several").repartition("key").sortWithinPartitions("key", "around")
              .mapInPandas(_edges, "around bigint, start int, end int"))
-    covered = kinds.filter("one < other").select("around", F.lit(-REACH).alias("start"), F.lit(SPAN).alias("end")).union(edges)
-    covered = checkpointed(covered if settled is None else covered.union(settled))
-    return (found.join(covered, "around").groupBy("key")
+    return (found.join(checkpointed(covered.union(edges)), "around").groupBy("key")
             .agg(F.collect_set(F.struct((F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))).alias("spans")))
 
 
