@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DoubleType
 
 from civicseries.llm.text import prepare
 from civicseries.session import checkpointed, table
@@ -38,7 +39,7 @@ def _matrix(rows: pd.Series) -> np.ndarray:
     return np.stack(rows.to_numpy()).astype(np.float64)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
     """Cosine of two arrays of doubles; scaled first, so that extreme lengths do not overflow."""
     if not len(a):
@@ -47,7 +48,7 @@ def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1)))
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _direction(vectors: pd.Series) -> pd.Series:
     """Unit vectors in half precision: enough to build the graph, and small to send."""
     m = _matrix(vectors) if len(vectors) else np.empty((0, 1))
