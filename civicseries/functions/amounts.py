@@ -63,18 +63,18 @@ def energy_amount(text: Column, on_error: str = "raise", guard: Column | None =
             .otherwise(bad))
 
 
-AWARD_AMOUNT_PATTERN = r"^-?\d+(\.\d{1,2})?$"
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+AWARD_AMOUNT_PATTERN = r"^-?\d+(\.\d{1,2})?\z"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def award_amount_ok(text: Column) -> Column:
-    """Award amounts: empty or null, or an optional minus, digits and up to two decimals."""
-    return text.isNull() | (text == "") | text.rlike(AWARD_AMOUNT_PATTERN)
+    """Award amounts: empty or null, or an optional minus, digits and up to two decimals that fit the type."""
+    return text.isNull() | (text == "") | award_amount(text).isNotNull()
 
 
 def award_amount(text: Column) -> Column:
     """The validated award amount as ``decimal(20,2)``; empty is null."""
-    return F.when(text.rlike(AWARD_AMOUNT_PATTERN), text.cast("decimal(20,2)"))
+    return F.when(text.rlike(AWARD_AMOUNT_PATTERN), text.try_cast("decimal(20,2)"))
 
 
 def iso_date(text: Column) -> Column:

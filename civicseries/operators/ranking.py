@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicseries.session import checkpointed, join_small
+from civicseries.session import checkpointed
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank",
@@ -50,6 +50,6 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], nam
     cond = reduce(lambda a, b: a & b,
                   [sliced["__slice"] == offsets["__s"]]
                   + [sliced[k].eqNullSafe(offsets[f"__k{i}"]) for i, k in enumerate(keys)])
-    joined = join_small(sliced, offsets, cond)
+    joined = sliced.join(offsets, cond)
     rank = (F.col("__id") - F.col("__first") + 1 + F.col("__before")).cast("int")
     return joined.withColumn(name, rank).select(*df.columns, name)

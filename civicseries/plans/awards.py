@@ -14,6 +14,7 @@ from civicseries.operators.fill import fill_months
 from civicseries.operators.ranking import rank_within
 from civicseries.session import run_dir
 from civicseries.streaming.awards import run_stream, stream_paths
+from civicseries.sources.store import is_folder
 from civicseries.sources.awards import (
     append_new_years, ingest_awards, read_award_actions, read_award_store, valid_awards,
 )
@@ -81,6 +82,55 @@ def obligations_by_agency(rows: DataFrame, grain: str = "fiscal") -> DataFrame:
                    .alias("federal_action_obligation")))
 
 
+def _monthly_sums(rows: DataFrame, *keys) -> DataFrame:
+    """One row per key and month with the sum of amounts: all that longer periods need."""
+    month = F.trunc("action_date", "month").alias("month")
+    return _dated(rows).groupBy(*keys, month).agg(F.coalesce(F.sum("federal_action_obligation"), F.lit(0)).alias("amount"))
+
+
+def _by_grain(months: DataFrame, keys: list[str], grains: tuple[str, ...]) -> DataFrame:
+    """Monthly sums added up to each grain, with the awards' period labels."""
+    labels = F.array(*(F.struct(F.lit(g).alias("grain"), period_label(F.col("month"), g, "awards").alias("time_period"))
+                       for g in grains))
+    return (months.select(*keys, "amount", F.explode(labels).alias("p"))
+            .groupBy(*keys, "p.grain", "p.time_period").agg(F.sum("amount").cast("double").alias("federal_action_obligation")))
+
+
+def award_obligation_series(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Obligations in total and per awarding agency at every grain, for the award charts.
+
+    A monthly series has all twelve months of each calendar year in which it has a row.
+    """
+    rows = award_rows(spark, data_dir, ["action_date", "awarding_agency_name", "federal_action_obligation"], store)
+    agencies = (_monthly_sums(rows, agency_slug(F.col("awarding_agency_name")).alias("agency"))
+                .select(F.lit("agency").alias("scope"), "agency", "month", "amount"))
+    total = (agencies.groupBy("month").agg(F.sum("amount").alias("amount"))
+             .select(F.lit("total").alias("scope"), F.lit(None).cast("string").alias("agency"), "month", "amount"))
+    months = agencies.unionByName(total)
+    start = F.trunc("month", "year")
+    empty = (months.select("scope", "agency", start.alias("start")).distinct()
+             .select("scope", "agency", F.explode(F.sequence("start", F.add_months("start", 11), F.expr("interval 1 month"))).alias("month"),
+                     F.lit(0).alias("amount")))
+    keys = ["scope", "agency"]
+    return (_by_grain(months.unionByName(empty), keys, ("monthly",))
+            .unionByName(_by_grain(months, keys, ("quarterly", "yearly", "fiscal")))
+            .select(*keys, "grain", "time_period", "federal_action_obligation"))
+
+
+def award_category_periods(spark: SparkSession, data_dir: str, column: str = "awarding_sub_agency_name",
+                           time_period: str | None = None, store: str | None = None) -> DataFrame:
+    """Obligations by a sentence-cased award dimension per calendar year, quarter and month.
+
+    ``time_period`` (``2020``, ``2020q1`` or ``2020Mar``) returns that period alone.
+    """
+    if column not in CATEGORY_COLUMNS:
+        raise ValueError(f"unknown category column {column!r}; expected one of {CATEGORY_COLUMNS}")
+    rows = obligations_by_category(_dated(award_rows(spark, data_dir, ["action_date", column, "federal_action_obligation"], store)), column)
+    out = (_by_grain(_monthly_sums(rows, "category"), ["category"], ("yearly", "quarterly", "monthly"))
+           .select("grain", "time_period", "category", "federal_action_obligation"))
+    return out if time_period is None else out.where(F.col("time_period") == time_period)
+
+
 def ingest_award_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and type the landed award rows into a store partitioned by fiscal year.
 
@@ -296,7 +346,7 @@ STREAM_COLUMNS = ["assistance_transaction_unique_key", "action_date", "fiscal_ye
                   "awarding_agency_name", "recipient_name", "assistance_type_code"]
 
 
-def stream_award_extracts(spark: SparkSession, data_dir: str, glob: str = "award_actions*.parquet") -> DataFrame:
+def stream_award_extracts(spark: SparkSession, data_dir: str, name: str = "award_actions.parquet") -> DataFrame:
     """Stream the landed award files into the typed store, then restart from the checkpoint.
 
     The restart finds no new input and must leave the store unchanged.
@@ -304,6 +354,9 @@ def stream_award_extracts(spark: SparkSession, data_dir: str, glob: str = "award
     stamped year.  Returns the store.
     """
     paths = stream_paths(run_dir(spark, "award_stream"))
+    # A table is one file, or a folder of part files.
+    table_path = os.path.join(data_dir, name)
+    source, glob = (table_path, "*.parquet") if is_folder(spark, table_path) else (data_dir, name)
     for _ in range(2):
-        run_stream(spark, data_dir, glob, paths["store"], paths["quarantine"], paths["checkpoint"])
+        run_stream(spark, source, glob, paths["store"], paths["quarantine"], paths["checkpoint"])
     return spark.read.parquet(paths["store"]).select(*STREAM_COLUMNS)

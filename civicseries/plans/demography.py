@@ -337,11 +337,15 @@ def damping_errors(cells: DataFrame, lambdas=None, holdout: int = 5,
     keys = POP + ["lambda"]
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        ages, years, m = _matrix(pdf, floor)
-        lam = float(pdf["lambda"].iloc[0])
-        if m.shape[1] <= holdout + 2 or m.shape[0] < 2:
+        pdf = pdf[pdf["rate"].notna()]
+        lam = float(pdf["lambda"].iloc[0]) if len(pdf) else 0.0
+        last = pdf["year"].max()
+        # Gaps are filled from the training years alone.
+        ages, years, m = _matrix(pdf[pdf["year"] <= last - holdout], floor)
+        if m.shape[1] <= 2 or m.shape[0] < 2:
             return pd.DataFrame(columns=_ERR_SCHEMA.fieldNames())
-        raw = _raw_matrix(pdf, ages, years)
+        m = np.pad(m, ((0, 0), (0, holdout)))
+        raw = _raw_matrix(pdf, ages, np.concatenate([years, np.arange(last - holdout + 1, last + 1)]))
         errs = K.backtest_errors(m, lam, PHI_GRID, holdout, raw=raw)
         out = pd.DataFrame({"phi": PHI_GRID, "mse": errs, "lambda": lam})
         for c in POP:
@@ -368,6 +372,9 @@ def tune_power_and_damping(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_phi.join(best_power, POP + ["lambda"]).select(*POP, "lambda", "phi", "mse", "mean_mse")
 
 
+# Damping of populations whose history is too short to tune it.
+DEFAULT_DAMPING = 0.98
+
 _FORECAST_SCHEMA = T.StructType([T.StructField(c, t) for c, t in [
     ("region_code", T.StringType()), ("measure", T.StringType()), ("sex", T.StringType()),
     ("age", T.IntegerType()), ("year", T.IntegerType()), ("kind", T.StringType()), ("rate", T.DoubleType()),
@@ -399,10 +406,28 @@ def forecast(cells: DataFrame, params: DataFrame, horizon: int = 30,
     return _parallel(src, POP).groupBy(*POP).applyInPandas(kernel, _FORECAST_SCHEMA)
 
 
+def with_defaults(cells: DataFrame, tuned: DataFrame) -> DataFrame:
+    """Parameters of every population: the tuned ones, or its measure's power and a usual damping.
+
+    Histories too short for a holdout cannot be tuned, but they are forecast all the same.
+    """
+    own = cells.select(*POP, _lambda_col().alias("own")).distinct()
+    return own.join(tuned, POP, "left").select(
+        *POP, F.coalesce("lambda", "own").alias("lambda"), F.coalesce("phi", F.lit(DEFAULT_DAMPING)).alias("phi"))
+
+
 def _tuned_forecast(spark: SparkSession, data_dir: str, measure: str, horizon: int) -> DataFrame:
     cells = _rate_cells(spark, data_dir, measure)
     params = argmin(damping_errors(cells), POP + ["lambda"], "phi")
-    return forecast(cells, params, horizon)
+    return forecast(cells, with_defaults(cells, params), horizon)
+
+
+def tuned_fertility_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """Fertility rates per region, fitted and 30 years ahead, with the power tuned per region too."""
+    cells = _rate_cells(spark, data_dir, "fertility")
+    ahead = forecast(cells, with_defaults(cells, tune_power_and_damping(spark, data_dir)), horizon)
+    return ahead.select("region_code", "age", "year", "kind", F.col("lambda").alias("power"),
+                        F.col("phi").alias("damping"), "rate")
 
 
 def fertility_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:

@@ -56,20 +56,21 @@ def load_ledger(ledger: DataFrame, labels: DataFrame, out_dir: str, on_drift: st
     """Check drift, then write the spending and revenue tables and the label dictionary.
 
     ``on_drift="raise"`` stops the load on any code difference; the default
-    logs the difference and writes it beside the tables.  Returns the paths.
+    logs their number; the drift table beside the others always lists them all.  Returns the paths.
     """
     drift = L.metric_drift(ledger, labels)
-    found = drift.limit(1000).collect()
-    if found:
-        if on_drift == "raise":
-            raise ValueError(f"ledger accounts differ from the dictionary: {[tuple(r) for r in found]}")
-        log.warning("ledger account drift: %s", [tuple(r) for r in found])
     accounts = os.path.join(out_dir, "accounts")
     paths = {"drift": os.path.join(out_dir, "drift"), "labels_csv": os.path.join(out_dir, "labels_csv"),
              "spending": os.path.join(accounts, "side=spending"),
              "revenue": os.path.join(accounts, "side=revenue")}
     drift.write.mode("overwrite").parquet(paths["drift"])
-    (L.labelled_accounts(ledger, labels).repartition("side", "entity")
+    found = drift.sparkSession.read.parquet(paths["drift"]).count()
+    if found:
+        message = f"{found} ledger accounts differ from the dictionary; {paths['drift']} lists them"
+        if on_drift == "raise":
+            raise ValueError(message)
+        log.warning(message)
+    (L.labelled_accounts(ledger, labels)
         .write.mode("overwrite").partitionBy("side").parquet(accounts))
     L.dedupe_labels(labels).coalesce(1).write.mode("overwrite").option("header", True).csv(paths["labels_csv"])
     return paths

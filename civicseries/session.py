@@ -1,4 +1,4 @@
-"""Session helpers: table loading, the shared work folder and size-checked joins."""
+"""Session helpers: table loading, the shared work folder and checkpoints."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,23 +40,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "civicseries", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = 200_000,
-) -> DataFrame:
-    """Join ``big`` to a dimension, broadcasting it only when it is proven small.
-
-    The dimension is counted (up to ``max_rows + 1`` rows) before the join;
-    within the bound it is broadcast, beyond it the join is left to a shuffle
-    join that AQE may still convert at run time.
-    """
-    bounded = small.limit(max_rows + 1).count() <= max_rows
-    return big.join(F.broadcast(small) if bounded else small, on, how)
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and written under the shared checkpoint folder.
 

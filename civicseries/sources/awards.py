@@ -154,39 +154,22 @@ def read_award_store(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.parquet(store_path).select(*TYPED_COLUMNS)
 
 
-def _markers(store_path: str) -> str:
-    return os.path.join(os.path.dirname(store_path.rstrip("/")), "_loaded_years")
-
-
-def _marker(store_path: str, year: int) -> str:
-    return os.path.join(_markers(store_path), f"fiscal_year={year}")
-
-
 def append_new_years(raw: DataFrame, store_path: str) -> list[int]:
-    """Append each stamped fiscal year only if the store lacks it; returns the years written.
-
-    Every stamped year is guarded on its own: it counts as stored when its
-    partition holds rows and its load marker, written after the rows
-    committed, exists.  The years that fail the guard are then written in one
-    pass over the landed rows with dynamic partition overwrite, which creates
-    a new year's partition, replaces a half-written one (rows but no marker,
-    left by a stop) and leaves every other year untouched; their markers
-    follow.  So a restart neither loses nor doubles rows, and the landed
-    table is scanned once however many years are pending.
+    """Append each stamped fiscal year only if the store has no row of it; returns the years written.
+
+    A stored year is never touched, however it was loaded.  The missing years are
+    written in one pass over the landed rows with dynamic partition overwrite, which
+    moves complete partitions into place when the job commits: a stop before that
+    leaves a year absent, and the next run writes it.
     """
     spark = raw.sparkSession
     years = sorted(r[0] for r in raw.select("fiscal_year").distinct().collect() if r[0] is not None)
     stored = _stored_years(spark, store_path)
-    pending = [y for y in years if not (y in stored and _exists(spark, _marker(store_path, y)))]
-    if not pending:
-        return []
-    (valid_awards(raw.where(F.col("fiscal_year").isin(pending)), keep_digest=True)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("fiscal_year").parquet(store_path))
-    marks = spark.createDataFrame([(y,) for y in pending], "fiscal_year int") \
-        .withColumn("loaded_at", F.current_timestamp())
-    (marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("fiscal_year").parquet(_markers(store_path)))
+    pending = [y for y in years if y not in stored]
+    if pending:
+        (valid_awards(raw.where(F.col("fiscal_year").isin(pending)), keep_digest=True)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("fiscal_year").parquet(store_path))
     return pending
 
 

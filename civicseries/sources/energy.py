@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from civicseries.functions.amounts import energy_amount
 from civicseries.functions.names import energy_name, strip_ws
 from civicseries.functions.periods import energy_date
-from civicseries.session import join_small
-
-# Files whose header maps are broadcast at most; each carries about 160 names.
-MAX_BROADCAST_HEADERS = 20_000
 
 # Comma not inside a double-quoted field.
 _FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -64,11 +60,11 @@ def energy_long(lines: DataFrame, on_error: str = "raise") -> DataFrame:
     values lose commas and surrounding space, ``-`` or empty is null, and
     anything else that is not a number raises.
     """
-    named = join_small(_data_fields(lines), header_maps(lines), "path", max_rows=MAX_BROADCAST_HEADERS)
-    rows = named.select("path", F.get(F.col("f"), 0).alias("mes"), "names", F.posexplode("f"))
-    rows = (rows.where(F.col("pos") > 0)
-                .withColumn("metric", F.try_element_at(F.col("names"), F.col("pos"))))
-    return rows.where(F.col("metric").isNotNull()).select(
+    # Exploding the header's names keeps the metrics that a short line lacks, as nulls.
+    named = _data_fields(lines).join(header_maps(lines), "path")
+    rows = (named.select("path", F.get(F.col("f"), 0).alias("mes"), "f", F.explode("names").alias("pos", "metric"))
+                 .withColumn("col", F.get(F.col("f"), F.col("pos"))))
+    return rows.select(
         "path", "mes", energy_date(F.col("mes")).alias("date"), "metric",
         energy_amount(F.col("col"), on_error, guard=F.col("metric").isNotNull()).alias("value"))
 
@@ -76,7 +72,7 @@ def energy_long(lines: DataFrame, on_error: str = "raise") -> DataFrame:
 def metric_values(lines: DataFrame, metric: str, on_error: str = "raise") -> DataFrame:
     """``energy_long`` restricted to one metric, read by its header position without exploding lines."""
     where = headers(lines).where((F.col("metric") == metric) & (F.col("pos") > 0)).select("path", "pos").distinct()
-    rows = join_small(_data_fields(lines), where, "path").where(F.size(F.col("f")) > F.col("pos"))
+    rows = _data_fields(lines).join(where, "path")
     return rows.select("path", F.get(F.col("f"), 0).alias("mes"), energy_date(F.get(F.col("f"), 0)).alias("date"),
                        F.lit(metric).alias("metric"),
                        energy_amount(F.get(F.col("f"), F.col("pos")), on_error, guard=F.lit(True)).alias("value"))

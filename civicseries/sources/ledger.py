@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from civicseries.functions.names import ledger_name, strip_ws
 from civicseries.functions.periods import ledger_period_date
-from civicseries.session import join_small
 
 ID_COLUMNS = ["unnamed_0", "entity", "year"]
 TOTALS = {"expenditures": "spending", "revenues": "revenue"}
@@ -46,10 +45,13 @@ def ledger_long(ledger: DataFrame, include_totals: bool = True, keep_nulls: bool
 
 
 def latest_publication(ledger: DataFrame) -> DataFrame:
-    """One row per entity and month: a republished month keeps its larger ``unnamed_0``."""
+    """One row per entity and month: a republished month keeps its larger ``unnamed_0``.
+
+    Rows whose month cannot be read are no repeats of each other: all stay.
+    """
     dated = ledger.withColumn("__date", ledger_period_date(F.col("year")))
     w = Window.partitionBy("entity", "__date").orderBy(F.col("unnamed_0").desc())
-    return dated.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    return dated.withColumn("__rn", F.row_number().over(w)).where(F.col("__date").isNull() | (F.col("__rn") == 1)).drop("__rn")
 
 
 def dedupe_labels(labels: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def metric_drift(ledger: DataFrame, labels: DataFrame) -> DataFrame:
 
 def apply_labels(long: DataFrame, names: DataFrame, how: str = "left") -> DataFrame:
     """Attach the dictionary account name to each long ledger row by code."""
-    return join_small(long, names.select("code", "account"), "code", how)
+    return long.join(names.select("code", "account"), "code", how)
 
 
 def labelled_accounts(ledger: DataFrame, labels: DataFrame) -> DataFrame:

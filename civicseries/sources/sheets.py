@@ -191,7 +191,7 @@ def price_long(cells: DataFrame, strict: bool = True) -> DataFrame:
     values = body.where(F.col("col") > 1).select("path", "sheet", "row", "col", "text")
     cells_of = labels.join(header, ["path", "sheet"]).join(values, ["path", "sheet", "row", "col"], "left")
     t = strip_ws(F.col("text"))
-    number = F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), t.cast("double"))
+    number = F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"), t.cast("double"))
     if strict:
         # The metric column comes from the header side, so the check cannot be
         # evaluated on cells outside the header's columns.

@@ -12,6 +12,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())
+
+
 def is_empty(spark: SparkSession, path: str) -> bool:
     """True when the store is missing or holds no rows (reads at most one row)."""
     if not path_exists(spark, path):

@@ -290,22 +290,19 @@ def test_append_years_restart_adds_nothing(spark, sf001, tmp_path):
     assert spark.read.parquet(store).count() == valid_awards(raw).count()
 
 
-def test_append_years_rewrites_a_half_written_year(spark, sf001, tmp_path):
-    import shutil
+def test_append_years_keeps_a_batch_loaded_store(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
+    from civicseries.sources.awards import ingest_awards
     raw = read_award_actions(spark, os.path.join(sf001, "award_actions.parquet"))
-    store = str(tmp_path / "awards" / "store")
-    years = append_new_years(raw, store)
-    year = years[len(years) // 2]
-    expected = {r[0]: r[1] for r in valid_awards(raw).groupBy("fiscal_year").count().collect()}
-    # A stop part-way through a year: a second copy of its rows landed, its marker did not.
-    valid_awards(raw.where(F.col("fiscal_year") == year)).write.mode("append") \
-        .partitionBy("fiscal_year").parquet(store)
-    shutil.rmtree(str(tmp_path / "awards" / "_loaded_years" / f"fiscal_year={year}"))
-    assert append_new_years(raw, store) == [year]
-    got = {r[0]: r[1] for r in spark.read.parquet(store).groupBy("fiscal_year").count().collect()}
-    assert got == expected
-    assert append_new_years(raw, store) == []
+    last = raw.agg(F.max("fiscal_year")).first()[0]
+    store = str(tmp_path / "store")
+    ingest_awards(raw.where(F.col("fiscal_year") < last), store, str(tmp_path / "quarantine"))
+    before = {tuple(r) for r in spark.read.parquet(store).groupBy("fiscal_year").count().collect()}
+    # A partial delivery of stored years beside a new one.
+    partial = raw.where((F.col("fiscal_year") == last) | (F.crc32("assistance_transaction_unique_key") % 2 == 0))
+    assert append_new_years(partial, store) == [last]
+    after = {tuple(r) for r in spark.read.parquet(store).groupBy("fiscal_year").count().collect()}
+    assert before < after and len(after) == len(before) + 1
 
 
 def test_period_bounds():
@@ -456,3 +453,45 @@ def test_agency_totals_stay_in_jvm(spark, sf001):
     from civicseries.plans.awards import award_totals_by_agency
     plan = award_totals_by_agency(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf001, tmp_path):
+    from civicseries.plans.awards import stream_award_extracts
+    raw = read_award_actions(spark, os.path.join(sf001, "award_actions.parquet"))
+    raw.repartition(3).write.parquet(str(tmp_path / "award_actions.parquet"))
+    assert stream_award_extracts(spark, str(tmp_path)).count() == valid_awards(raw).count()
+
+
+def test_award_series_add_up(spark, sf001):
+    from pyspark.sql import functions as F
+    from civicseries.plans.awards import award_obligation_series
+    rows = award_obligation_series(spark, sf001).cache()
+    sums = {(r[0], r[1]): r[2] for r in rows.groupBy("scope", "grain").agg(F.sum("federal_action_obligation")).collect()}
+    assert len(sums) == 8 and all(abs(v - sums["total", "yearly"]) < 0.01 for v in sums.values())
+    months = rows.where("scope = 'total' and grain = 'monthly'").groupBy(F.substring("time_period", 1, 4)).count()
+    assert {r[1] for r in months.collect()} == {12}
+
+
+def test_award_amounts_that_do_not_fit_are_refused(spark):
+    from civicseries.functions.amounts import award_amount, award_amount_ok
+    rows = spark.createDataFrame([("12.5",), ("12.5\n",), ("9" * 22,), (None,), ("",)], "t string")
+    got = [tuple(r) for r in rows.select(award_amount_ok(rows.t), award_amount(rows.t).cast("string")).collect()]
+    assert got == [(True, "12.50"), (False, None), (False, None), (True, None), (True, None)]
+
+
+def test_short_history_is_forecast_with_defaults(spark):
+    from civicseries.plans.demography import argmin, damping_errors, forecast, with_defaults, POP
+    cells = spark.createDataFrame(
+        [("R", "fertility", "female", y, a, 0.01 * (a + 1) + 0.001 * (y - 2010)) for y in range(2010, 2016) for a in range(4)],
+        "region_code string, measure string, sex string, year int, age int, rate double")
+    tuned = argmin(damping_errors(cells), POP + ["lambda"], "phi")
+    rows = forecast(cells, with_defaults(cells, tuned), 3).collect()
+    assert {(r.year, r.phi) for r in rows if r.kind == "forecast"} == {(y, 0.98) for y in (2016, 2017, 2018)}
+
+
+def test_rate_matrix_has_every_year_and_no_empty_age():
+    import numpy as np
+    from civicseries.operators.demography import complete_matrix
+    ages, years, m = complete_matrix(np.array([0, 0, 1]), np.array([2000, 2004, 2000]), np.array([0.1, 0.5, np.nan]), 1e-6)
+    assert list(ages) == [0] and list(years) == [2000, 2001, 2002, 2003, 2004]
+    assert np.allclose(m, [[0.1, 0.2, 0.3, 0.4, 0.5]])
