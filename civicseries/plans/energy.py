@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicseries.functions.display import metric_label, metric_unit
 from civicseries.functions.periods import check_grain, fiscal_year, period_label
 from civicseries.operators.fill import fill_months as fill_months_op
 from civicseries.operators.resample import resample
-from civicseries.session import run_dir, table
+from civicseries.session import checkpointed, run_dir, table
 from civicseries.sources.energy import energy_long, headers, metric_values
-from civicseries.sources.store import load_if_empty
+from civicseries.sources.store import export_csv, load_if_empty
 
 NET_GENERATION = "generacion_neta_mkwh"
 
@@ -69,3 +70,35 @@ def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = energy_long(_lines(spark, data_dir)).select("metric").distinct()
     return metrics.select("metric", metric_label(F.col("metric")).alias("label"),
                           metric_unit(F.col("metric")).alias("unit"))
+
+
+def chart_series(long: DataFrame, cut_years: Sequence[int] = (1999, 2025)) -> DataFrame:
+    """Every metric of the long table at every grain, in order of time, without the cut years' periods.
+
+    A period is cut by its label: fiscal 2000 keeps its months of 1999.
+    """
+    keys = ["path", "metric"]
+    months = (long.where(F.col("date").isNotNull()).groupBy(*keys, F.trunc("date", "month").alias("date"))
+                  .agg(F.sum("value").alias("value")))
+    first = F.make_date("year", "month", F.lit(1))
+    monthly = fill_months_op(months, keys, "date", "value").select(
+        *keys, F.lit("monthly").alias("grain"), period_label(first, "monthly", "energy").alias("time_period"),
+        first.alias("start"), "value")
+    periods = F.explode(F.array(*[
+        F.struct(F.lit(g).alias("grain"), period_label(F.col("date"), g, "energy").alias("time_period"))
+        for g in ("quarterly", "yearly", "fiscal")]))
+    longer = (months.select(*keys, periods.alias("p"), "date", "value").groupBy(*keys, "p.grain", "p.time_period")
+                    .agg(F.min("date").alias("start"), F.coalesce(F.sum("value"), F.lit(0.0)).alias("value")))
+    rows = monthly.unionByName(longer)
+    if cut_years:
+        rows = rows.where(~F.substring("time_period", 1, 4).isin([str(y) for y in cut_years]))
+    order = Window.partitionBy(*keys, "grain").orderBy("start")
+    return rows.select(*keys, "grain", "time_period", F.row_number().over(order).alias("position"),
+                       metric_unit(F.col("metric")).alias("unit"), "value")
+
+
+def energy_chart_series(spark: SparkSession, data_dir: str, cut_years: Sequence[int] = (1999, 2025)) -> DataFrame:
+    """Chart-ready electricity metrics at every grain, also written as CSV with a header."""
+    rows = checkpointed(chart_series(energy_long(_lines(spark, data_dir)), cut_years))
+    export_csv(rows, os.path.join(run_dir(spark, "energy_charts"), "csv"))
+    return rows
