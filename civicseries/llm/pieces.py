@@ -10,10 +10,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -40,17 +41,17 @@ class Encoder:
         self.ids = {names[i]: i for i in ids if not special[i]}
         self.scores = {names[i]: -sp.get_score(i) for i in ids if not special[i]}
         self.bytes = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.end = sp.eos_id()
-        self.remembered: dict[str, tuple[int, ...]] = {}
+        self.last = array("i", [sp.eos_id()]).tobytes()
+        self.remembered: dict[str, bytes] = {}
         if not all(map(sp.is_byte, self.bytes)) or sp.normalize(" a  ﬁ ") != f"{SPACE}{SPACE}a{SPACE}{SPACE}ﬁ{SPACE}":
             raise ValueError("the model must have byte pieces, a leading space and no other normalisation")
         if any(SPACE in name.lstrip(SPACE) or "\n" in name for name in self.ids):
             raise ValueError("a piece reaches across a word start or a line end")
 
-    def part(self, text: str) -> tuple[int, ...]:
-        """Ids of one part: merges the best-scored adjacent pair, leftmost first, until none is left."""
+    def part(self, text: str) -> bytes:
+        """Packed ids of one part: merges the best-scored adjacent pair, leftmost first, until none is left."""
         if text in self.ids and len(text) == 1:
-            return (self.ids[text],)
+            return array("i", [self.ids[text]]).tobytes()
         scores, n = self.scores, len(text)
         symbols: list[str] = list(text)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -74,10 +75,10 @@ class Encoder:
         for s in symbols:
             if s:
                 out += (self.ids[s],) if s in self.ids else (self.bytes[b] for b in s.encode())
-        return tuple(out)
+        return array("i", out).tobytes()
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text with the end id; an empty text has the end id only."""
+    def packed(self, text: str) -> bytes:
+        """Ids of a whole text as packed 32-bit integers, the end id last; an empty text has the end id only."""
         known, parts = self.remembered, PART.findall(SPACE + text.replace(" ", SPACE)) if text else []
         try:
             found = [known[p] for p in parts]
@@ -88,7 +89,10 @@ class Encoder:
                 if p not in known:
                     known[p] = self.part(p)
             found = [known[p] for p in parts]
-        return [*chain.from_iterable(found), self.end]
+        return b"".join(found) + self.last
+
+    def encode(self, text: str) -> list[int]:
+        return array("i", self.packed(text)).tolist()
 
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)
@@ -104,7 +108,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(model)
         for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "ids": [encoder.encode(t) for t in b["text"]]})
+            yield pd.DataFrame({"doc_id": b["doc_id"], "ids": [np.frombuffer(encoder.packed(t), dtype=np.int32) for t in b["text"]]})
 
     slim = texts(docs)
     return slim.mapInPandas(run, f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, ids array<int>")

@@ -12,7 +12,7 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 
 #: Rows that Python workers get at a time.  Spark's default of 10,000 is meant for narrow rows.
-BATCH_ROWS = 1000
+BATCH_ROWS = 250
 
 
 def prepare(spark: SparkSession) -> None:
