@@ -28,6 +28,10 @@ SPACE = "▁"
 PART = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Parts that a worker remembers; it starts afresh when they are reached.
 REMEMBERED = 400_000
+#: Longest part whose agenda is a list: looking through it costs less than a heap.
+SHORT = 48
+#: Score of a pair that is no piece.
+NEVER = float("inf")
 
 
 class Encoder:
@@ -50,8 +54,27 @@ class Encoder:
 
     def part(self, text: str) -> bytes:
         """Packed ids of one part: merges the best-scored adjacent pair, leftmost first, until none is left."""
-        if text in self.ids and len(text) == 1:
-            return array("i", [self.ids[text]]).tobytes()
+        out: list[int] = []
+        for s in (self.merged if len(text) <= SHORT else self.merged_long)(text):
+            out += (self.ids[s],) if s in self.ids else (self.bytes[b] for b in s.encode())
+        return array("i", out).tobytes()
+
+    def merged(self, text: str) -> list[str]:
+        """Symbols of a short part; the agenda is a list with one score for each adjacent pair."""
+        score, symbols = self.scores.get, list(text)
+        agenda = [score(text[i:i + 2], NEVER) for i in range(len(text) - 1)]
+        while agenda and (best := min(agenda)) < NEVER:
+            i = agenda.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = score(symbols[i] + symbols[i + 1], NEVER)
+            if i:
+                agenda[i - 1] = score(symbols[i - 1] + symbols[i], NEVER)
+        return symbols
+
+    def merged_long(self, text: str) -> list[str]:
+        """The same for a part of any length, in about linear time; the agenda is a heap."""
         scores, n = self.scores, len(text)
         symbols: list[str] = list(text)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -71,11 +94,7 @@ class Encoder:
                     heappush(agenda, (scores[new], i, new))
             if (h := before[i]) >= 0 and (new := symbols[h] + pair) in scores:
                 heappush(agenda, (scores[new], h, new))
-        out: list[int] = []
-        for s in symbols:
-            if s:
-                out += (self.ids[s],) if s in self.ids else (self.bytes[b] for b in s.encode())
-        return array("i", out).tobytes()
+        return [s for s in symbols if s]
 
     def packed(self, text: str) -> bytes:
         """Ids of a whole text as packed 32-bit integers, the end id last; an empty text has the end id only."""
