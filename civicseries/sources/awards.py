@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicseries.functions.amounts import award_amount, award_amount_ok, iso_date
-from civicseries.sources.archives import read_zipped_csv
 
 TEXT_COLUMNS = [
     "assistance_transaction_unique_key", "award_id_fain", "modification_number", "action_date",
@@ -57,20 +56,6 @@ def read_award_actions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
-def read_award_archives(spark: SparkSession, folder: str, glob: str = "*.zip",
-                        year_pattern: str = r"(?i)(?:fy)?(\d{4})") -> DataFrame:
-    """Landed award rows from yearly ZIP extracts of CSV files under ``folder``.
-
-    Every CSV member of every archive is read; header names are matched to
-    the declared columns after lower-casing and turning hyphens into
-    underscores, empty fields are null, and ``fiscal_year`` is stamped from
-    the first four-digit group of the archive's file name.  The result has
-    the declared landed schema and feeds the same validation as the table.
-    """
-    rows = read_zipped_csv(spark, folder, TEXT_COLUMNS, glob, stamp=("fiscal_year", year_pattern))
-    return rows.select(*RAW_SCHEMA.fieldNames())
-
-
 def row_digest(df: DataFrame) -> Column:
     """SHA-256 of the whole landed row; JSON encoding keeps nulls and separators apart."""
     return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in RAW_SCHEMA.fieldNames()])), 256))

@@ -98,33 +98,46 @@ def activity_index(cells: DataFrame) -> DataFrame:
                         strip_ws(F.col("v")).cast("double").alias("index")))
 
 
-def year_grid(cells: DataFrame, as_of_year: int = 2024) -> DataFrame:
+def indicator_blocks(cells: DataFrame, as_of_year: int = 2024) -> DataFrame:
     """First month-by-year block of each indicator sheet and its valid year columns.
 
     Rows whose column-2 text is ``Meses`` or a capitalised Spanish month are
     candidates; the first 13 by row form the block, the first being the year
     row.  A year column is valid when its text is an integer from 2000 to
     ``as_of_year + 1``; a repeated year keeps its leftmost column.  Returns
-    ``(path, sheet, row, month_name, year, text)`` for every block row after
-    the year row and valid column.
+    ``(path, sheet, title, row, month_name, year, text)`` for every block row after
+    the year row and valid column; ``title`` is the heading in row 1, column 2.
+
+    Each sheet row is packed into one record and windows over the sheet find its
+    heading and year row, so the cells are scanned once.
     """
-    sheets = book(cells, INDICATOR_BOOK, INDICATOR_SHEETS)
-    cand = sheets.where((F.col("col") == 2) & F.col("text").isin(BLOCK_LABELS))
-    w = Window.partitionBy("path", "sheet").orderBy("row")
-    block = cand.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= 13)
-    year_row = block.where(F.col("rn") == 1).select("path", "sheet", F.col("row").alias("year_row"))
-    months = block.where(F.col("rn") > 1).select("path", "sheet", "row", F.col("text").alias("month_name"))
-    years = (sheets.join(year_row, ["path", "sheet"])
-             .where((F.col("row") == F.col("year_row")) & (F.col("col") > 2))
-             .select("path", "sheet", "col", strip_ws(F.col("text")).alias("y")))
-    years = (years.where(F.col("y").rlike(r"^\d+$"))
-             .select("path", "sheet", "col", F.col("y").cast("int").alias("year"))
-             .where(F.col("year").between(2000, as_of_year + 1))
-             .groupBy("path", "sheet", "year").agg(F.min("col").alias("col")))
-    grid = months.join(years, ["path", "sheet"])
-    values = sheets.select("path", "sheet", "row", "col", "text")
-    return (grid.join(values, ["path", "sheet", "row", "col"], "left")
-                .select("path", "sheet", "row", "month_name", "year", "text"))
+    rows = (book(cells, INDICATOR_BOOK, INDICATOR_SHEETS).groupBy("path", "sheet", "row")
+            .agg(F.sort_array(F.collect_set(F.struct("col", "text"))).alias("cells")))
+    second = F.get(F.filter("cells", lambda c: c["col"] == 2), 0)["text"]
+    sheet = Window.partitionBy("path", "sheet")
+    so_far = sheet.orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("second", second).withColumn("month_name", F.when(F.col("second").isin(BLOCK_LABELS), F.col("second")))
+    rows = rows.withColumn("nth", F.count("month_name").over(so_far))
+    is_year_row = F.col("month_name").isNotNull() & (F.col("nth") == 1)
+    rows = (rows.withColumn("title", F.max(F.when(F.col("row") == 1, F.col("second"))).over(sheet))
+            .withColumn("heads", F.max(F.when(is_year_row, F.filter("cells", lambda c: c["col"] > 2))).over(sheet))
+            .where(F.col("month_name").isNotNull() & F.col("nth").between(2, 13)))
+
+    def year(cell: F.Column) -> F.Column:
+        number = F.when(strip_ws(cell["text"]).rlike(r"^\d+$"), strip_ws(cell["text"]).try_cast("int"))
+        return F.when(number.between(2000, as_of_year + 1), number)
+
+    columns = (rows.withColumn("years", F.transform("heads", year))
+               .select("*", F.posexplode("years").alias("at", "year"))
+               .where(F.array_position("years", F.col("year")) == F.col("at") + 1)
+               .withColumn("col", F.get("heads", F.col("at"))["col"]))
+    here = F.filter("cells", lambda c: c["col"] == F.col("col"))
+    return columns.select("path", "sheet", "title", "row", "month_name", "year", F.get(here, 0)["text"].alias("text"))
+
+
+def year_grid(cells: DataFrame, as_of_year: int = 2024) -> DataFrame:
+    """``indicator_blocks`` without the headings."""
+    return indicator_blocks(cells, as_of_year).drop("title")
 
 
 def month_number(name: F.Column) -> F.Column:
@@ -136,40 +149,34 @@ def month_number(name: F.Column) -> F.Column:
     return out
 
 
-def grid_series(grid: DataFrame) -> DataFrame:
-    """``(path, sheet, date, value)`` from ``year_grid``; values by the panel profile, signs kept."""
-    return grid.select("path", "sheet", safe_date(F.col("year"), month_number(F.col("month_name"))).alias("date"),
+def grid_series(grid: DataFrame, *names: str) -> DataFrame:
+    """``(path, sheet, date, value)`` and ``names`` of a block; values by the panel profile, signs kept."""
+    return grid.select("path", "sheet", *names, safe_date(F.col("year"), month_number(F.col("month_name"))).alias("date"),
                        workbook_amount(F.col("text"), "panel", guard=F.col("year").isNotNull()).alias("value"))
 
 
-def indicator_names(cells: DataFrame) -> DataFrame:
-    """``(path, sheet, metric)``: the row-1 column-2 heading of each indicator sheet."""
-    head = book(cells, INDICATOR_BOOK, INDICATOR_SHEETS).where((F.col("row") == 1) & (F.col("col") == 2))
-    return head.select("path", "sheet", sheet_name(F.col("text")).alias("metric"))
-
-
 def align(series: DataFrame) -> DataFrame:
     """Align ``(path, metric, date, value)`` on the union of each path's dates.
 
     Every metric of a path gets a row for every anchor date, null where it has
-    no value.  A metric with two rows at one date raises.
+    no value.  A metric with two rows at one date raises.  A path has few metrics,
+    so each date carries the list of them and the series is read once.
     """
-    counted = (series.groupBy("path", "metric", "date")
-                     .agg(F.count(F.lit(1)).alias("__n"), F.first("value").alias("__v")))
-    checked = counted.select("path", "metric", "date", F.when(
-        F.col("__n") > 1,
-        F.raise_error(F.concat(F.lit("metric "), F.col("metric"), F.lit(" repeats date "),
-                               F.col("date").cast("string"), F.lit(" in "), F.col("path")))
-    ).otherwise(F.col("__v")).cast("double").alias("value"))
-    anchors = series.select("path", "date").distinct()
-    metrics = series.select("path", "metric").distinct()
-    return anchors.join(metrics, "path").join(checked, ["path", "metric", "date"], "left") \
-        .select("path", "metric", "date", "value")
+    dates = (series.withColumn("__metrics", F.collect_set("metric").over(Window.partitionBy("path")))
+             .groupBy("path", "date").agg(F.first("__metrics").alias("__metrics"),
+                                          F.collect_list(F.struct("metric", "value")).alias("__points")))
+    rows = (dates.select("path", "date", "__points", F.explode("__metrics").alias("metric"))
+            .withColumn("__own", F.filter("__points", lambda p: p["metric"] == F.col("metric"))))
+    repeated = F.raise_error(F.concat(F.lit("metric "), F.col("metric"), F.lit(" repeats date "),
+                                      F.col("date").cast("string"), F.lit(" in "), F.col("path")))
+    return rows.select("path", "metric", "date", F.when(F.size("__own") > 1, repeated.cast("double"))
+                       .otherwise(F.get("__own", F.lit(0))["value"]).alias("value"))
 
 
 def indicator_long(cells: DataFrame, as_of_year: int = 2024) -> DataFrame:
     """Aligned monthly indicators with calendar columns."""
-    series = grid_series(year_grid(cells, as_of_year)).join(indicator_names(cells), ["path", "sheet"])
+    titled = indicator_blocks(cells, as_of_year).where(F.col("title").isNotNull())
+    series = grid_series(titled.withColumn("metric", sheet_name(F.col("title"))), "metric")
     aligned = align(series.select("path", "metric", "date", "value"))
     cal = calendar_columns(F.col("date"))
     return aligned.select("path", "metric", "date", *[c.alias(k) for k, c in cal.items()], "value")
