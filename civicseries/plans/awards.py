@@ -25,10 +25,6 @@ CATEGORY_COLUMNS = [
     "funding_sub_agency_name", "recipient_name", "cfda_title",
 ]
 
-# Category columns whose values grow with the data; the others are catalogues of agencies and
-# programs, a few thousand values a year at most.
-UNBOUNDED_CATEGORIES = {"recipient_name"}
-
 # Assistance type codes of the grant group (block, formula, project and cooperative agreements).
 GRANT_TYPE_CODES = ["02", "03", "04", "05"]
 
@@ -227,11 +223,8 @@ def rank_award_categories(spark: SparkSession, data_dir: str,
                   .agg(F.coalesce(F.sum("federal_action_obligation"), F.lit(0)).cast("double")
                        .alias("federal_action_obligation")))
     order = [F.col("federal_action_obligation").desc(), F.col("category").asc()]
-    if column in UNBOUNDED_CATEGORIES:
-        # Recipients grow with the data, so their ranks come from a global sort, not one task per year.
-        return rank_within(totals, ["fiscal_year"], order)
-    return totals.withColumn("rank", F.row_number().over(Window.partitionBy("fiscal_year").orderBy(*order))
-                             .cast("int"))
+    # Recipients grow with the data, so ranks come from a global sort, not one task per year.
+    return rank_within(totals, ["fiscal_year"], order)
 
 
 def recipient_concentration(rows: DataFrame, top: int = 10) -> DataFrame:

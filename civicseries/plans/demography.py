@@ -238,12 +238,10 @@ def backtest_error(spark: SparkSession, data_dir: str, components: int = 6) -> D
 def best_parameters(spark: SparkSession, data_dir: str, max_components: int = 6) -> DataFrame:
     """Number of components, 1 to 6, whose reconstruction has the least error."""
     r, centered, factors = _factors(spark, data_dir)
-    candidates = factors.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(max_components))))
-    candidates = candidates.where(F.col("component") <= F.col("k"))
-    parts = (candidates.groupBy(*POP, "k", "age", "year")
-             .agg(F.sum(F.col("singular_value") * F.col("age_effect") * F.col("year_effect")).alias("__s")))
-    n_comp = factors.groupBy(*POP).agg(F.max("component").alias("__n"))
-    parts = parts.join(n_comp, POP).where(F.col("k") <= F.col("__n"))
+    first_k = Window.partitionBy(*CELL).orderBy("component").rowsBetween(Window.unboundedPreceding, 0)
+    parts = factors.where(F.col("component") <= max_components).select(
+        *CELL, F.col("component").alias("k"),
+        F.sum(F.col("singular_value") * F.col("age_effect") * F.col("year_effect")).over(first_k).alias("__s"))
     fitted = (parts.join(centered.select(*CELL, "level"), CELL)
               .withColumn("rate_hat", inverse(F.col("level") + F.col("__s"), _lambda_col())))
     scores = score(fitted, r, POP + ["k"])

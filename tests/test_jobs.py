@@ -495,3 +495,51 @@ def test_rate_matrix_has_every_year_and_no_empty_age():
     ages, years, m = complete_matrix(np.array([0, 0, 1]), np.array([2000, 2004, 2000]), np.array([0.1, 0.5, np.nan]), 1e-6)
     assert list(ages) == [0] and list(years) == [2000, 2001, 2002, 2003, 2004]
     assert np.allclose(m, [[0.1, 0.2, 0.3, 0.4, 0.5]])
+
+
+def test_short_energy_line_keeps_its_missing_metrics(spark):
+    from civicseries.sources.energy import energy_long
+    lines = [("f", 1, "Mes,Ventas,Costo,".encode("latin-1")), ("f", 2, b"7/1/1999,5,6,"), ("f", 3, b"8/1/1999,7")]
+    rows = energy_long(spark.createDataFrame(lines, "path string, line_no int, line binary")).collect()
+    assert sorted((r.date.month, r.metric, r.value) for r in rows if r.value is not None) == [
+        (7, "costo", 6.0), (7, "ventas", 5.0), (8, "ventas", 7.0)]
+    assert [(r.date.month, r.metric) for r in rows if r.value is None] == [(8, "costo")]
+
+
+def test_ledger_rows_with_unreadable_months_stay(spark):
+    from civicseries.sources.ledger import latest_publication
+    rows = [(1, "E", "2020-7"), (2, "E", "2020-7"), (3, "E", "?"), (4, "E", "?"), (5, "E", None)]
+    kept = latest_publication(spark.createDataFrame(rows, "unnamed_0 long, entity string, year string")).collect()
+    assert sorted(r.unnamed_0 for r in kept) == [2, 3, 4, 5]
+
+
+def test_undefined_forecasts_cannot_win_the_tuning(monkeypatch):
+    import numpy as np
+    from civicseries.operators import demography as K
+    m = np.exp(-3 + 0.1 * np.arange(12)[None] * (1 + np.arange(4))[:, None] / 4)
+    phis = np.array([0.8, 0.9])
+    assert np.isfinite(K.backtest_errors(m, 0.0, phis)).all()
+    true = K.damped_forecasts
+
+    def first_undefined(y, phis, horizon, step=0.1):
+        out = true(y, phis, horizon, step)
+        out[0] = np.nan
+        return out
+
+    monkeypatch.setattr(K, "damped_forecasts", first_undefined)
+    errors = K.backtest_errors(m, 0.0, phis)
+    assert errors[0] == np.inf and np.isfinite(errors[1])
+
+
+def test_held_out_years_do_not_reach_the_training(spark):
+    from civicseries.plans.demography import damping_errors
+    # Age 0 lacks its last training year; only the scored years differ between the two tables.
+    def cells(last):
+        return spark.createDataFrame(
+            [("R", "mortality", "male", y, a, last if (y, a) == (2015, 0) else 0.01 * (a + 1) * 0.97 ** (y - 2000))
+             for y in range(2000, 2020) for a in range(4) if (y, a) != (2014, 0)],
+            "region_code string, measure string, sex string, year int, age int, rate double")
+    one, other = ([r.mse for r in damping_errors(cells(v)).orderBy("phi").collect()] for v in (0.01, 0.02))
+    # With equal forecasts f, the errors differ by ((f - 0.02)^2 - (f - 0.01)^2) / 20, whose slope in f is known.
+    forecasts = [(0.0003 - 20 * (b - a)) / 0.02 for a, b in zip(one, other)]
+    assert all(0.004 < f < 0.009 for f in forecasts)
