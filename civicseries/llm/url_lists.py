@@ -10,9 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Scheme, user info and host of a URL; like browsers, it takes a backslash for a slash.
+HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#\\]*\]|[^/?#\\:]*)"
+
+
 def host(url: Column) -> Column:
-    """Lower-case host of a URL without a final dot; null where there is none."""
-    return F.nullif(F.rtrim(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit(".")), F.lit(""))
+    """Lower-case host of a URL without a final dot; null where there is none.
+
+    Crawled URLs often hold characters that the standard forbids, so only the host's place counts.
+    """
+    return F.nullif(F.rtrim(F.lower(F.regexp_extract(url, HOST, 1)), F.lit(".")), F.lit(""))
 
 
 def listed_intervals(entries: DataFrame) -> DataFrame:
