@@ -39,6 +39,11 @@ from please enter must field name account email company server database system""
 WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|"
                   r"(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
+#: Numbers, and runs of letters that are words if they can be spoken.
+RUN = re.compile(r"[0-9]{2,}|[A-Z]?[^\W\d_A-Z]{3,}|[A-Z]{4,}")
+UNSPOKEN = re.compile(r"[bcdfghjklmnpqrstvwxz]{5}|^[bcdfghjklmnpqrstvwxz]+$", re.I | re.A)
+#: Characters that a guesser must try for each kind that a value holds.
+ALPHABETS = ((re.compile(r"[0-9]"), 10), (re.compile(r"[a-z]"), 26), (re.compile(r"[A-Z]"), 26), (re.compile(r"[^0-9A-Za-z]"), 33))
 #: The longest unit whose repeats are recognised.
 UNIT = 16
 
@@ -46,10 +51,16 @@ UNIT = 16
 def guess_cost(value: str, words: dict[str, int]) -> float:
     """Decimal logarithm of the guesses that the cheapest segmentation of ``value`` needs.
 
-    ``words`` maps lower-case words to their rank from 1.  A character tried alone
-    costs ten guesses, which also prices short unknown words.
+    ``words`` maps lower-case words to their rank from 1.  A character tried alone costs as
+    many guesses as the kinds of characters in ``value`` have members; in numbers and in
+    unknown words, whose letters follow from each other, it costs ten.
     """
     n, low = len(value), value.lower()
+    alone = math.log10(sum(size for kind, size in ALPHABETS if kind.search(value)) or 1)
+    single = [alone] * n
+    for run in RUN.finditer(value):
+        if not UNSPOKEN.search(run[0]):
+            single[run.start():run.end()] = [1.0] * len(run[0])
     if len(low) != n:
         low = value
     longest = max(map(len, words), default=0)
@@ -63,7 +74,7 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
         best[end] = min(best[end], cost)
 
     for i in range(n):
-        reach(i + 1, best[i] + 1)
+        reach(i + 1, best[i] + single[i])
         for end in range(i + 3, min(n, i + longest) + 1):
             if rank := words.get(low[i:end]):
                 capitals = 0 if value[i:end] == low[i:end] else math.log10(2) if value[i:end].istitle() else 1
@@ -73,7 +84,7 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
         for unit in range(1, UNIT + 1):
             times = same[unit][i] // unit + 1
             if times > 1:
-                reach(i + times * unit, best[i] + unit + math.log10(times))
+                reach(i + times * unit, best[i] + sum(single[i:i + unit]) + math.log10(times))
         for row in WALKS:
             at = row.find(low[i])
             for step in (1, -1) if at >= 0 else ():
