@@ -17,9 +17,13 @@ from civicseries.session import run_dir, table
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is told clearly; texts without letters go."""
+    """Documents whose language is told clearly; texts without letters go.
+
+    Where no document has a language to learn from, none can be told, and all stay.
+    """
     prepare(spark)
-    return docs.filter(languages.predicted(docs["text"], languages.learn(docs))["accepted"])
+    learned = languages.learn(docs)
+    return docs.filter(languages.predicted(docs["text"], learned)["accepted"]) if learned else docs
 
 
 def distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
