@@ -156,8 +156,9 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Halves the starts asked of the groups in ``rows``, all larger than TOGETHER, until none is.
 
     All strings from one half of the starts have more bytes in common than the group's
-    key, which becomes the new key.  Groups asked for one start only are settled by it:
-    they are returned apart.
+    key, which becomes the new key.  Rows whose text begins or ends before those bytes do
+    hold no such string and leave the half.  Groups asked for one start only are settled
+    by their key: they are returned apart.
     """
     done, settled = [], []
     while True:
@@ -165,12 +166,13 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         same = F.substring("bytes", F.col("at") - F.col("low") + 1, SPAN - F.col("high") + F.col("low"))
         rows = (rows.withColumn("h", F.explode(F.array(F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high"))))
                 .select("around", "at", "bytes", "h.low", "h.high").filter("at >= low and low <= high")
+                .filter(F.length("bytes") >= F.col("at") - F.col("high") + SPAN)
                 .withColumn("key", F.xxhash64(same, "low", "high")))
         rows = checkpointed(rows)
         large = rows.groupBy("key").count().filter(F.col("count") > TOGETHER).select("key")
         done.append(rows.join(large, "key", "left_anti"))
         rows = rows.join(large, "key")
-        settled.append(rows.filter("low = high").filter(F.length("bytes") >= F.col("at") - F.col("low") + SPAN).select(
+        settled.append(rows.filter("low = high").select(
             "around", (-F.col("low")).alias("start"), (SPAN - F.col("low")).alias("end")))
         rows = rows.filter("low < high")
         if rows.isEmpty():
