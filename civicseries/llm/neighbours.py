@@ -2,7 +2,8 @@
 
 NN-descent builds the graph: starting from rough neighbours, vectors that share a
 neighbour are compared with each other, and everyone keeps the best, in a few rounds
-of Spark joins.  Queries walk the graph greedily from a known vector.
+of Spark joins.  Queries walk the graph greedily from a known vector, as widely as a
+sample needs to find its true neighbours.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from civicseries.session import checkpointed, table
 #: Vectors compared with each other at the start, in the order of random hyperplanes' signs.
 CHUNK = 128
 PLANES = 24
+#: The graph is done when a round changes at most this share of its edges.
+FEW = 0.05
+#: Queries whose true neighbours are looked up in the whole table, and the share of them to be found.
+SAMPLE, RECALL = 256, 0.95
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -56,15 +61,25 @@ def _direction(vectors: pd.Series) -> pd.Series:
     return pd.Series([x.tobytes() for x in (m / np.linalg.norm(m, axis=1, keepdims=True)).astype(np.float16)], dtype=object)
 
 
-def _best(ids: np.ndarray, directions: list[bytes], keep: int) -> pd.DataFrame:
-    """The ``keep`` nearest others of each of a few vectors."""
-    m = np.frombuffer(b"".join(directions), dtype=np.float16).reshape(len(ids), -1).astype(np.float32)
+def _unpacked(directions: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(directions), dtype=np.float16).reshape(len(directions), -1).astype(np.float32)
+
+
+def _table(parts: list[tuple[np.ndarray, ...]], *names: str) -> pd.DataFrame:
+    """One table of the columns of many small ones."""
+    return pd.DataFrame({n: np.concatenate(c) for n, c in zip(names, zip(*parts))} if parts else {n: [] for n in names})
+
+
+def _best(ids: np.ndarray, directions: list[bytes], keep: int, floors: np.ndarray | float = -2) -> tuple[np.ndarray, ...]:
+    """(node, other, near): the ``keep`` nearest others of each of a few vectors, if nearer than its floor."""
+    m = _unpacked(directions)
     near = m @ m.T
     np.fill_diagonal(near, -2)
     keep = min(keep, len(ids) - 1)
     top = np.argpartition(-near, keep - 1, axis=1)[:, :keep] if keep > 0 else np.empty((len(ids), 0), dtype=int)
-    return pd.DataFrame({"node": np.repeat(ids, keep), "other": ids[top].ravel(),
-                         "near": np.take_along_axis(near, top, axis=1).ravel()})
+    near = np.take_along_axis(near, top, axis=1)
+    row, k = np.nonzero(near > np.reshape(floors, (-1, 1)))
+    return ids[row], ids[top[row, k]], near[row, k]
 
 
 def _kept(edges: DataFrame, degree: int) -> DataFrame:
@@ -73,17 +88,23 @@ def _kept(edges: DataFrame, degree: int) -> DataFrame:
             .withColumn("k", F.row_number().over(best)).filter(F.col("k") <= degree).drop("k"))
 
 
-def neighbour_graph(nodes: DataFrame, degree: int = 24, orders: int = 4, rounds: int = 3) -> DataFrame:
+def _both_ways(edges: DataFrame, degree: int) -> DataFrame:
+    """The nearest of those that a vector names and those that name it."""
+    return _kept(edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "near")), 2 * degree)
+
+
+def neighbour_graph(nodes: DataFrame, degree: int = 24, orders: int = 4) -> DataFrame:
     """Edges (node, other, near) from every vector of ``nodes`` (node, vector) to ``degree`` near ones.
 
-    Each of ``orders`` random orders gives first neighbours; ``rounds`` of NN-descent improve them.
+    Each of ``orders`` random orders gives first neighbours; rounds of NN-descent improve them
+    until few edges change.
     """
     nodes = checkpointed(nodes.select("node", _direction("vector").alias("direction")))
 
     def signs(order: int) -> Column:
         @F.pandas_udf("int")
         def code(directions: pd.Series) -> pd.Series:
-            m = np.frombuffer(b"".join(directions), dtype=np.float16).reshape(len(directions), -1).astype(np.float32)
+            m = _unpacked(list(directions))
             planes = np.random.default_rng(order).standard_normal((m.shape[1], PLANES)).astype(np.float32)
             return pd.Series(((m @ planes > 0) @ (1 << np.arange(PLANES))).astype(np.int32))
         return code("direction")
@@ -93,12 +114,12 @@ def neighbour_graph(nodes: DataFrame, degree: int = 24, orders: int = 4, rounds:
             for i in range(0, len(b), CHUNK):
                 # The last chunk reaches back, so that it is a full one where there is one.
                 part = b.iloc[max(min(i, len(b) - CHUNK), 0):i + CHUNK]
-                yield _best(part["node"].to_numpy(), list(part["direction"]), degree)
+                yield _table([_best(part["node"].to_numpy(), list(part["direction"]), degree)], "node", "other", "near")
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.concat([_best(np.array([x["node"] for x in group]), [x["direction"] for x in group], degree // 2)
-                             for group in b["group"]] or [pd.DataFrame({"node": [], "other": [], "near": []})])
+            yield _table([_best(np.array([x["node"] for x in group]), [x["direction"] for x in group], degree,
+                                np.array([x["floor"] for x in group])) for group in b["group"]], "node", "other", "near")
 
     schema = f"node {nodes.schema['node'].dataType.simpleString()}, other {nodes.schema['node'].dataType.simpleString()}, near float"
     edges = None
@@ -107,51 +128,98 @@ def neighbour_graph(nodes: DataFrame, degree: int = 24, orders: int = 4, rounds:
                  .sortWithinPartitions("code", "node").drop("code").mapInPandas(chunks, schema))
         edges = found if edges is None else edges.union(found)
     edges = checkpointed(_kept(edges, degree))
-    for _ in range(rounds):
+    while True:
         # Who names a vector as a neighbour is compared with its neighbours, the nearest first.
-        both = _kept(edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "near")), 2 * degree)
-        members = both.select(F.col("node").alias("centre"), F.col("other").alias("node"))
-        groups = (members.join(nodes, "node").groupBy("centre")
-                  .agg(F.collect_list(F.struct("node", "direction")).alias("group")).select("group"))
-        edges = checkpointed(_kept(edges.union(groups.mapInPandas(compared, schema)), degree))
-    return edges
+        members = _both_ways(edges, degree).select(F.col("node").alias("centre"), F.col("other").alias("node"))
+        # Only what is nearer than a vector's last neighbour can change its edges.
+        floors = edges.groupBy("node").agg(F.when(F.count("*") == degree, F.min("near")).otherwise(-2).cast("float").alias("floor"))
+        groups = (members.join(nodes.join(floors, "node"), "node").groupBy("centre")
+                  .agg(F.collect_list(F.struct("node", "direction", "floor")).alias("group")).select("group"))
+        better = checkpointed(_kept(edges.union(groups.mapInPandas(compared, schema)), degree))
+        changed = better.join(edges, ["node", "other"], "left_anti").count()
+        edges = better
+        if changed <= FEW * edges.count():
+            return edges
+
+
+def adjacency(nodes: DataFrame, graph: DataFrame, degree: int) -> DataFrame:
+    """(node, others, directions): the neighbours of every vector in both ways, with their directions in one piece."""
+    directions = nodes.select(F.col("node").alias("other"), _direction("vector").alias("direction"))
+    lists = (_both_ways(graph, degree).select("node", "other").join(directions, "other").groupBy("node")
+             .agg(F.collect_list(F.struct("other", "direction")).alias("others")))
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"node": b["node"], "others": [[x["other"] for x in o] for o in b["others"]],
+                                "directions": [b"".join([x["direction"] for x in o]) for o in b["others"]]})
 
+    kind = nodes.schema["node"].dataType.simpleString()
+    return checkpointed(lists.mapInPandas(packed, f"node {kind}, others array<{kind}>, directions binary"))
 
-def graph_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, width: int = 96, steps: int = 8) -> DataFrame:
+
+def graph_search(queries: DataFrame, adjacent: DataFrame, width: int) -> DataFrame:
     """(query_id, node): the ``width`` nearest vectors that a greedy walk of each query meets.
 
     ``queries`` has query_id, vector and the node to start at.  In every step the nearest
     vectors met so far are asked for their neighbours, each once, until no query finds a
-    nearer one or ``steps`` have been made.
+    nearer one.
     """
-    directions = nodes.select(F.col("node").alias("other"), _direction("vector").alias("direction"))
-    adjacent = checkpointed(graph.select("node", "other").join(directions, "other").groupBy("node")
-                            .agg(F.collect_list(F.struct("other", "direction")).alias("others")))
     asked = checkpointed(queries.select("query_id", _direction("vector").alias("asked")))
 
     def looked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = []
-            for query, wanted, others in zip(b["query_id"], b["asked"], b["others"]):
-                m = np.frombuffer(b"".join([x["direction"] for x in others]), dtype=np.float16).reshape(len(others), -1)
-                near = m.astype(np.float32) @ np.frombuffer(wanted, dtype=np.float16).astype(np.float32)
-                found.append(pd.DataFrame({"query_id": query, "node": [x["other"] for x in others], "near": near}))
-            yield pd.concat(found or [pd.DataFrame({"query_id": [], "node": [], "near": []})])
+            for query, wanted, others, directions, floor in zip(b["query_id"], b["asked"], b["others"], b["directions"], b["floor"]):
+                near = _unpacked([directions]).reshape(len(others), -1) @ _unpacked([wanted])[0]
+                new = near > floor
+                found.append((np.repeat(query, new.sum()), np.asarray(others)[new], near[new]))
+            yield _table(found, "query_id", "node", "near")
 
     schema = ", ".join(f"{c} {queries.schema[c].dataType.simpleString()}" for c in ("query_id", "node")) + ", near float"
-    best = Window.partitionBy("query_id").orderBy(F.desc("near"), "node")
-    met = queries.select("query_id", "node", F.lit(1.0).cast("float").alias("near"), F.lit(False).alias("done"))
-    for _ in range(steps):
+    own = Window.partitionBy("query_id")
+    met = queries.select("query_id", "node", F.lit(1.0).cast("float").alias("near"), F.lit(False).alias("done"), F.lit(-2.0).alias("floor"))
+    while not met.filter("not done").isEmpty():
         found = (met.filter("not done").join(asked, "query_id").join(adjacent, "node")
-                 .select("query_id", "asked", "others").mapInPandas(looked, schema))
-        met = checkpointed(met.withColumn("done", F.lit(True)).union(found.withColumn("done", F.lit(False)))
+                 .select("query_id", "asked", "others", "directions", "floor").mapInPandas(looked, schema))
+        met = checkpointed(met.drop("floor").withColumn("done", F.lit(True)).union(found.withColumn("done", F.lit(False)))
                            .groupBy("query_id", "node").agg(F.max("near").alias("near"), F.max("done").alias("done"))
-                           .withColumn("k", F.row_number().over(best)).filter(F.col("k") <= width).drop("k"))
-        if met.filter("not done").isEmpty():
-            break
+                           .withColumn("k", F.row_number().over(own.orderBy(F.desc("near"), "node"))).filter(F.col("k") <= width)
+                           .withColumn("floor", F.coalesce(F.max(F.when(F.col("k") == width, F.col("near"))).over(own), F.lit(-2.0))).drop("k"))
     return met.select("query_id", "node")
 
 
+def true_neighbours(queries: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
+    """(query_id, node): the ``k`` nearest other vectors of a few queries, by comparing them with all."""
+    sample = queries.select("query_id", "node", _direction("vector").alias("asked")).collect()
+    ids, own = np.array([r["query_id"] for r in sample]), np.array([r["node"] for r in sample])
+    asked = [bytes(r["asked"]) for r in sample]
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if len(b) and len(ids):
+                others = b["node"].to_numpy()
+                near = _unpacked(asked) @ _unpacked(list(b["direction"])).T
+                near[own[:, None] == others] = -2
+                top = np.argsort(-near, axis=1)[:, :k]
+                row, at = np.nonzero(np.take_along_axis(near, top, axis=1) > -2)
+                yield pd.DataFrame({"query_id": ids[row], "node": others[top[row, at]], "near": near[row, top[row, at]]})
+
+    schema = ", ".join(f"{c} {queries.schema[c].dataType.simpleString()}" for c in ("query_id", "node")) + ", near float"
+    best = Window.partitionBy("query_id").orderBy(F.desc("near"), "node")
+    return (nodes.select("node", _direction("vector").alias("direction")).mapInPandas(compared, schema)
+            .withColumn("k", F.row_number().over(best)).filter(F.col("k") <= k).select("query_id", "node"))
+
+
+def sufficient_width(queries: DataFrame, nodes: DataFrame, adjacent: DataFrame, k: int) -> int:
+    """The width at which the walks of a sample of the queries find RECALL of their true neighbours."""
+    sample = checkpointed(queries.orderBy(F.xxhash64("query_id"), "query_id").limit(SAMPLE))
+    truth = checkpointed(true_neighbours(sample, nodes, k))
+    wanted, most, width = RECALL * truth.count(), nodes.count(), 96
+    while width < most and graph_search(sample, adjacent, width).join(truth, ["query_id", "node"]).count() < wanted:
+        width *= 2
+    return width
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, degree: int = 24) -> DataFrame:
     """The ``k`` nearest other vectors found for each query, of a table (vec_id, embedding).
 
@@ -163,9 +231,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, degree: int = 24)
     """
     rows = checkpointed(usable_vectors(vectors))
     nodes = checkpointed(rows.groupBy("vector").agg(F.min("vec_id").alias("node")))
-    graph = neighbour_graph(nodes, degree)
+    adjacent = adjacency(nodes, neighbour_graph(nodes, degree), degree)
     queries = checkpointed(rows.filter(is_query).withColumnRenamed("vec_id", "query_id").join(nodes, "vector"))
-    found = (graph_search(queries, nodes, graph).join(nodes, "node")
+    width = sufficient_width(queries, nodes, adjacent, k)
+    found = (graph_search(queries, adjacent, width).join(nodes, "node")
              .join(queries.select("query_id", F.col("vector").alias("asked")), "query_id")
              .select("query_id", "node", cosine("asked", "vector").alias("score")))
     # A node's k + 1 first ids suffice, as all have one score and one may be the query's own.
