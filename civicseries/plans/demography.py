@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from civicseries.functions.normal import with_truncated_normal_quantile
 from civicseries.operators import demography as K
 from civicseries.operators.quantiles import BAND_PROBABILITIES
-from civicseries.session import table
+from civicseries.session import checkpointed, table
 
 POP = ["region_code", "measure", "sex"]
 CELL = POP + ["year", "age"]
@@ -29,6 +29,8 @@ DEFAULT_LAMBDA = {"fertility": 0.21, "mortality": 0.0}
 PHI_GRID = np.round(np.arange(800, 1001) / 1000.0, 3)
 # Box-Cox powers searched when tuning: 0.01 to 1.00 in steps of 0.01.
 LAMBDA_GRID = np.round(np.arange(1, 101) / 100.0, 2)
+# Powers tried in one group, so that a population's rates are sent once for all of them.
+POWERS_TOGETHER = 10
 # Band constants per sex: (sigma, lower bound, upper bound) of the year-effect draws.
 BAND_CONSTANTS = {"male": (0.2996471, -0.3236444, 0.8), "female": (0.3225237, -0.25307, 0.8)}
 # Rates below this are raised to it before a transform in the forecasting jobs.
@@ -300,7 +302,8 @@ def fit_damped_trend(spark: SparkSession, data_dir: str, phi: float = 0.98, hori
 
 
 def _rate_cells(spark: SparkSession, data_dir: str, measure: str | None = None) -> DataFrame:
-    r = rates(_counts(spark, data_dir))
+    """Cells that have a rate; a population without any takes no part in fits and forecasts."""
+    r = rates(_counts(spark, data_dir)).where(F.col("rate").isNotNull())
     if measure is not None:
         r = r.where(F.col("measure") == measure)
     return r.select(*CELL, "rate")
@@ -326,17 +329,17 @@ def damping_errors(cells: DataFrame, lambdas=None, holdout: int = 5,
     """Holdout error of every damping value per population and power.
 
     ``lambdas`` (a list of candidate powers) fans each population out to one
-    group per power; by default each measure's own power is used.
+    group per ``POWERS_TOGETHER`` of them; by default each measure's own power is used.
     """
     if lambdas is None:
-        src = cells.withColumn("lambda", _lambda_col())
+        src = cells.withColumn("powers", F.array(_lambda_col()))
     else:
-        src = cells.withColumn("lambda", F.explode(F.array(*[F.lit(float(v)) for v in lambdas])))
-    keys = POP + ["lambda"]
+        values = [F.lit(float(v)) for v in lambdas]
+        blocks = [F.array(*values[i:i + POWERS_TOGETHER]) for i in range(0, len(values), POWERS_TOGETHER)]
+        src = cells.withColumn("powers", F.explode(F.array(*blocks)))
+    keys = POP + ["powers"]
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf[pdf["rate"].notna()]
-        lam = float(pdf["lambda"].iloc[0]) if len(pdf) else 0.0
         last = pdf["year"].max()
         # Gaps are filled from the training years alone.
         ages, years, m = _matrix(pdf[pdf["year"] <= last - holdout], floor)
@@ -344,8 +347,8 @@ def damping_errors(cells: DataFrame, lambdas=None, holdout: int = 5,
             return pd.DataFrame(columns=_ERR_SCHEMA.fieldNames())
         m = np.pad(m, ((0, 0), (0, holdout)))
         raw = _raw_matrix(pdf, ages, np.concatenate([years, np.arange(last - holdout + 1, last + 1)]))
-        errs = K.backtest_errors(m, lam, PHI_GRID, holdout, raw=raw)
-        out = pd.DataFrame({"phi": PHI_GRID, "mse": errs, "lambda": lam})
+        out = pd.concat([pd.DataFrame({"phi": PHI_GRID, "mse": K.backtest_errors(m, lam, PHI_GRID, holdout, raw=raw), "lambda": lam})
+                         for lam in map(float, pdf["powers"].iloc[0])])
         for c in POP:
             out[c] = pdf[c].iloc[0]
         return out[_ERR_SCHEMA.fieldNames()]
@@ -362,7 +365,7 @@ def tune_damping(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_power_and_damping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-Cox power with the least mean error over all damping values, then its best damping."""
     cells = _rate_cells(spark, data_dir, "fertility")
-    errs = damping_errors(cells, LAMBDA_GRID).cache()
+    errs = checkpointed(damping_errors(cells, LAMBDA_GRID))
     mean_by_power = errs.groupBy(*POP, "lambda").agg(F.avg("mse").alias("mean_mse"))
     best_power = argmin(mean_by_power, POP, "lambda", "mean_mse")
     at_power = errs.join(best_power.select(*POP, "lambda"), POP + ["lambda"])

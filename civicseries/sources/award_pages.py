@@ -34,11 +34,11 @@ PAGE_SCHEMA = T.StructType([
 ])
 
 
-def flatten_pages(pages: DataFrame) -> DataFrame:
+def flatten_pages(pages: DataFrame, fetched: bool = False) -> DataFrame:
     """One row per distinct (request_id, page, internal_id); a retried page counts once.
 
     Bodies are parsed with the declared schema.  When a page was saved more
-    than once, the copy fetched last supplies the values.
+    than once, the copy fetched last supplies the values; ``fetched`` adds its time.
     """
     parsed = pages.select("request_id", "page", "fetched_at",
                           F.from_json("body", PAGE_SCHEMA).alias("b"))
@@ -49,10 +49,11 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     latest = (flat.where(F.col("internal_id").isNotNull())
               .groupBy("request_id", "page", "internal_id")
               .agg(F.max_by(F.struct(*[v for v in RESULT_FIELDS.values() if v != "internal_id"]),
-                            F.col("fetched_at")).alias("x")))
+                            F.col("fetched_at")).alias("x"), F.max("fetched_at").alias("fetched_at")))
     return latest.select(
         "request_id", "page", "internal_id", F.col("x.award_id"), F.col("x.recipient_name"),
         F.try_to_date(F.col("x.start_date"), "yyyy-MM-dd").alias("start_date"),
         F.try_to_date(F.col("x.end_date"), "yyyy-MM-dd").alias("end_date"),
         F.col("x.award_amount"), F.col("x.award_type"), F.col("x.awarding_agency"),
-        F.col("x.awarding_sub_agency"), F.col("x.funding_agency"), F.col("x.funding_sub_agency"))
+        F.col("x.awarding_sub_agency"), F.col("x.funding_agency"), F.col("x.funding_sub_agency"),
+        *(["fetched_at"] if fetched else []))
