@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from civicseries.functions.names import agency_slug, strip_ws
 from civicseries.functions.periods import fiscal_year
 from civicseries.operators.sweep import running_totals
 from civicseries.plans.awards import award_rows
-from civicseries.session import checkpointed, table
+from civicseries.session import checkpointed, run_dir, table
 from civicseries.sources.award_pages import flatten_pages
+from civicseries.sources.store import is_folder
+from civicseries.streaming.award_totals import read_totals, run_totals
 
 CUBE = ["agency", "award_type", "place", "fiscal_year"]
 
@@ -62,3 +66,16 @@ def award_cube(spark: SparkSession, data_dir: str, store: str | None = None) ->
     return (cells.cube(*CUBE).agg(named.alias("grouped_by"), F.sum("amount").cast("double").alias("federal_action_obligation"),
                                   F.sum("actions").alias("actions"))
             .select("grouped_by", *CUBE, "federal_action_obligation", "actions"))
+
+
+def award_stream_totals(spark: SparkSession, data_dir: str, name: str = "award_actions.parquet") -> DataFrame:
+    """Obligations, actions and late actions per agency and month, from the landed awards read as a stream.
+
+    The stream is started again from its checkpoint, where it finds nothing new.
+    """
+    base = run_dir(spark, "award_totals")
+    table_path = os.path.join(data_dir, name)
+    source, glob = (table_path, "*.parquet") if is_folder(spark, table_path) else (data_dir, name)
+    for _ in range(2):
+        run_totals(spark, source, glob, f"{base}/store", f"{base}/checkpoint")
+    return read_totals(spark, f"{base}/store")
