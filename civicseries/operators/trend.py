@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from civicseries.session import spread
+
 
 def hp_trend(y: np.ndarray, lamb: float = 1600.0) -> np.ndarray:
     """Hodrick-Prescott trend: solve (I + lamb D'D) trend = y, D the second difference.
@@ -91,7 +93,7 @@ def hp_filter(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: s
             pdf["cycle"] = y - t
         return pdf
 
-    return df.groupBy(*keys).applyInPandas(kernel, schema)
+    return spread(df, keys).groupBy(*keys).applyInPandas(kernel, schema)
 
 
 def not_a_knot_spline(x: np.ndarray, y: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -140,4 +142,4 @@ def spline_fill(df: DataFrame, keys: Sequence[str], x: str, value: str = "value"
             pdf[value] = ys
         return pdf
 
-    return df.groupBy(*keys).applyInPandas(kernel, schema)
+    return spread(df, keys).groupBy(*keys).applyInPandas(kernel, schema)

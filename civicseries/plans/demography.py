@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from civicseries.functions.normal import with_truncated_normal_quantile
 from civicseries.operators import demography as K
 from civicseries.operators.quantiles import BAND_PROBABILITIES
-from civicseries.session import checkpointed, table
+from civicseries.session import checkpointed, spread, table
 
 POP = ["region_code", "measure", "sex"]
 CELL = POP + ["year", "age"]
@@ -46,17 +46,6 @@ def _lambda_col(lambdas: dict[str, float] | None = None) -> Column:
     return expr
 
 
-def _parallel(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread CPU-heavy groups over tasks; an explicit count is never coalesced away.
-
-    At least four tasks per core, so that groups hashed unevenly onto tasks
-    still finish close together.
-    """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartition(max(n, 4 * spark.sparkContext.defaultParallelism, 1), *keys)
-
-
 # ------------------------------------------------------------------ rates
 def rates(counts: DataFrame) -> DataFrame:
     """Events over exposure per cell; cells present on either side are kept.
@@ -135,7 +124,7 @@ def _decompose_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def decompose(centered: DataFrame) -> DataFrame:
     """Leading singular components of each complete population matrix."""
-    src = _parallel(centered.select(*CELL, "centered"), POP)
+    src = spread(centered.select(*CELL, "centered"), POP)
     return src.groupBy(*POP).applyInPandas(_decompose_group, _FACTOR_SCHEMA)
 
 
@@ -199,7 +188,7 @@ def smooth(z: DataFrame, frac: float = 0.2) -> DataFrame:
         out = pd.concat(parts) if parts else pdf.assign(z_smooth=pd.Series(dtype=float))
         return out[_SMOOTH_SCHEMA.fieldNames()]
 
-    src = _parallel(z.select(*CELL, "z"), POP)
+    src = spread(z.select(*CELL, "z"), POP)
     return src.groupBy(*POP).applyInPandas(kernel, _SMOOTH_SCHEMA)
 
 
@@ -293,7 +282,7 @@ def fit_year_effects(cells: DataFrame, phi: float = 0.98, horizon: int = 30,
             out[c] = pdf[c].iloc[0]
         return out[_FIT_SCHEMA.fieldNames()]
 
-    return _parallel(src, POP).groupBy(*POP).applyInPandas(kernel, _FIT_SCHEMA)
+    return spread(src, POP).groupBy(*POP).applyInPandas(kernel, _FIT_SCHEMA)
 
 
 def fit_damped_trend(spark: SparkSession, data_dir: str, phi: float = 0.98, horizon: int = 30) -> DataFrame:
@@ -353,7 +342,7 @@ def damping_errors(cells: DataFrame, lambdas=None, holdout: int = 5,
             out[c] = pdf[c].iloc[0]
         return out[_ERR_SCHEMA.fieldNames()]
 
-    return _parallel(src, keys).groupBy(*keys).applyInPandas(kernel, _ERR_SCHEMA)
+    return spread(src, keys).groupBy(*keys).applyInPandas(kernel, _ERR_SCHEMA)
 
 
 def tune_damping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,7 +393,7 @@ def forecast(cells: DataFrame, params: DataFrame, horizon: int = 30,
         out["lambda"], out["phi"] = lam, phi
         return out[_FORECAST_SCHEMA.fieldNames()]
 
-    return _parallel(src, POP).groupBy(*POP).applyInPandas(kernel, _FORECAST_SCHEMA)
+    return spread(src, POP).groupBy(*POP).applyInPandas(kernel, _FORECAST_SCHEMA)
 
 
 def with_defaults(cells: DataFrame, tuned: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +51,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread CPU-heavy groups over tasks; an explicit count is never coalesced away.
+
+    At least four tasks per core, so that groups hashed unevenly onto tasks
+    still finish close together.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(max(n, 4 * spark.sparkContext.defaultParallelism, 1), *keys)
