@@ -66,8 +66,10 @@ def fill_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each electricity metric with its menu label and unit."""
-    metrics = energy_long(_lines(spark, data_dir)).select("metric").distinct()
+    """Each electricity metric with its menu label and unit, from the headers of files that hold data."""
+    lines = _lines(spark, data_dir)
+    filled = lines.where(F.col("line_no") > 1).select("path").distinct()
+    metrics = headers(lines).where(F.col("pos") > 0).join(filled, "path", "left_semi").select("metric").distinct()
     return metrics.select("metric", metric_label(F.col("metric")).alias("label"),
                           metric_unit(F.col("metric")).alias("unit"))
 

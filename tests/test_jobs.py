@@ -543,3 +543,33 @@ def test_held_out_years_do_not_reach_the_training(spark):
     # With equal forecasts f, the errors differ by ((f - 0.02)^2 - (f - 0.01)^2) / 20, whose slope in f is known.
     forecasts = [(0.0003 - 20 * (b - a)) / 0.02 for a, b in zip(one, other)]
     assert all(0.004 < f < 0.009 for f in forecasts)
+
+
+def test_metric_catalog_lists_the_metrics_of_files_with_data(spark, sf001, tmp_path):
+    from civicseries.plans.energy import metric_catalog
+    from civicseries.sources.energy import energy_long
+
+    lines = spark.read.parquet(os.path.join(sf001, "energy_lines.parquet"))
+    rows = metric_catalog(spark, sf001).collect()
+    assert {r.metric for r in rows} == {r.metric for r in energy_long(lines).select("metric").distinct().collect()} and len(rows) > 5
+    made = [("a", 1, b"Mes,Ventas (MkWh),,"), ("a", 2, b"1/1/2000,5,,"), ("b", 1, b"Mes,Sin datos (MW)")]
+    spark.createDataFrame(made, "path string, line_no int, line binary").write.parquet(str(tmp_path / "energy_lines.parquet"))
+    assert [tuple(r) for r in metric_catalog(spark, str(tmp_path)).collect()] == [("ventas_mkwh", "Ventas mkwh", "kWh")]
+
+
+def test_category_periods_match_plain_sums(spark, sf001):
+    from collections import Counter
+
+    from civicseries.plans import awards
+
+    rows = awards.award_rows(spark, sf001, ["action_date", "awarding_sub_agency_name", "federal_action_obligation"]).collect()
+    want = Counter()
+    for r in rows:
+        if r.action_date and r.awarding_sub_agency_name is not None:
+            d, name = r.action_date, r.awarding_sub_agency_name.lower()
+            for grain, period in (("yearly", f"{d:%Y}"), ("quarterly", f"{d:%Y}q{(d.month + 2) // 3}"), ("monthly", f"{d:%Y%b}")):
+                want[grain, period, name] += r.federal_action_obligation or 0
+    got = Counter()
+    for r in awards.award_category_periods(spark, sf001).collect():
+        got[r.grain, r.time_period, r.category.lower()] += r.federal_action_obligation
+    assert got.keys() == want.keys() and all(abs(got[k] - float(v)) < 0.01 for k, v in want.items())
