@@ -97,8 +97,9 @@ def monthly_estimates_of(annual: DataFrame, index: DataFrame) -> DataFrame:
     (July to June) takes part when it has a value and all its twelve index months.
     """
     folder = F.regexp_replace("path", "[^/]*$", "").alias("folder")
-    months = (index.where("index is not null and date is not null").groupBy(folder, F.trunc("date", "month").alias("date"))
-              .agg(F.avg("index").alias("index")))
+    # Missing values go after the aggregation: before it, the filter would reach cells that are no data.
+    months = (index.groupBy(folder, F.trunc("date", "month").alias("date")).agg(F.avg("index").alias("index"))
+              .where("index is not null and date is not null"))
     full = (months.groupBy("folder", fiscal_year(F.col("date")).alias("fiscal_year"))
             .agg(F.sort_array(F.collect_list(F.struct("date", "index"))).alias("m")).where(F.size("m") == 12))
     used = (annual.where("value is not null").select(folder, "path", "metric", "fiscal_year", "value").join(full, ["folder", "fiscal_year"])

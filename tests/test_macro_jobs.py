@@ -92,3 +92,11 @@ def test_estimates_need_a_full_index_year(spark):
     rows = macro.monthly_estimates_of(annual, index).collect()
     assert {r.fiscal_year for r in rows} == {2001, 2003} and len(rows) == 24
     assert min(r.date for r in rows) == date(2000, 7, 1) and max(r.date for r in rows) == date(2003, 6, 1)
+
+
+def test_landed_months_add_up_to_their_years(spark, sf001):
+    annual = {(r.path, r.metric, r.fiscal_year): r.value for r in macro.macro_series(spark, sf001).collect()}
+    sums: dict = {}
+    for r in macro.monthly_macro_estimates(spark, sf001).collect():
+        sums.setdefault((r.path, r.metric, r.fiscal_year), []).append(r.value)
+    assert len(sums) > 20 and all(len(v) == 12 and sum(v) == pytest.approx(annual[k], rel=1e-6, abs=1e-6) for k, v in sums.items())
