@@ -14,6 +14,8 @@ TURN_END = "</turn>\n"
 HEAD, HEAD_END = '<turn role="', '">'
 #: Turns of one conversation that are summed together; totals of such runs are summed next.
 RUN = 512
+#: Pieces that windows are filled with, in one window of full length.
+PIECES = 16
 
 
 def escape(text: Column) -> Column:
@@ -47,43 +49,73 @@ def _offsets(turns: DataFrame) -> DataFrame:
             .select("conv_id", "role", "text", "tokens", (F.col("before") + F.col("within")).alias("start")))
 
 
-def training_windows(conversations: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
+def _filled(own: DataFrame) -> DataFrame:
+    """``own`` turns with neighbouring pieces joined into windows of up to ``room`` tokens.
+
+    Only the pieces' sizes of ``RUN`` pieces come together in a row, never their text.
+    """
+    sizes = own.groupBy("conv_id", "piece").agg(F.sum("tokens").alias("n"), F.first("room").alias("room"))
+    runs = sizes.groupBy("conv_id", F.floor(F.col("piece") / RUN).alias("run")).agg(
+        F.sort_array(F.collect_list(F.struct("piece", "n", "room"))).alias("pieces"))
+    start = F.struct(F.lit(0).cast("bigint").alias("sum"), F.lit(-1).cast("bigint").alias("window"),
+                     F.array().cast("array<struct<piece:bigint,window:bigint>>").alias("done"))
+
+    def add(state: Column, p: Column) -> Column:
+        fits = (state["window"] >= 0) & (state["sum"] + p["n"] <= p["room"])
+        window = F.when(fits, state["window"]).otherwise(p["piece"])
+        return F.struct((F.when(fits, state["sum"]).otherwise(0) + p["n"]).alias("sum"), window.alias("window"),
+                        F.array_append(state["done"], F.struct(p["piece"].alias("piece"), window.alias("window"))).alias("done"))
+
+    windows = runs.select(F.col("conv_id").alias("c"), F.inline(F.aggregate("pieces", start, add)["done"]).alias("p", "window"))
+    return own.join(windows, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("piece") == F.col("p"))).drop("c", "p", "piece")
+
+
+def training_windows(conversations: DataFrame, budget: int = 2048, history: int = 256, tokens: Column | None = None) -> DataFrame:
     """Windows of at most ``budget`` tokens, in which every turn is new exactly once.
 
-    ``conversations`` has conv_id, turn, role and text.  A turn counts one token for
-    four characters and four for its marks.  Returns conv_id, window (rising with the
+    ``conversations`` has conv_id, turn, role and text.  ``tokens`` counts a row's tokens;
+    by default a turn counts one for four characters and four for its marks.  Returns conv_id, window (rising with the
     turns), n_repeated (leading turns repeated from earlier windows), text and
     loss_spans (start and end, in characters of ``text``, of new assistant turns).
 
-    A turn longer than the budget has a window of its own.  Null texts and roles count
+    A window repeats the system turn and up to ``history`` tokens of the turns before it, as
+    far as the budget reaches.  Only a turn that does not fit beside the system turn exceeds
+    it, in a window without history.  Null texts and roles count
     as empty, rows with a null conv_id form one conversation, and rows with equal turn
     numbers follow each other by role and text, repeated rows included.  An empty table
     gives no windows; other columns are ignored.
     """
-    turns = conversations.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    turns = _offsets(turns.withColumn("tokens", F.ceil(F.length("text") / 4) + 4))
+    counted = F.ceil(F.length(F.coalesce("text", F.lit(""))) / 4) + 4 if tokens is None else F.coalesce(tokens, F.lit(0))
+    turns = _offsets(conversations.select(
+        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+        counted.cast("bigint").alias("tokens")))
     opening = (F.col("start") == 0) & (F.col("role") == "system")
     system = turns.filter(opening).select(
         F.col("conv_id").alias("s"), F.col("text").alias("system_text"), F.col("tokens").alias("system_tokens"))
     turns = turns.join(system.drop("system_text"), F.col("conv_id").eqNullSafe(F.col("s")), "left").drop("s")
-    room = F.greatest(budget - history - F.coalesce("system_tokens", F.lit(0)), F.lit(history), F.lit(1))
-    first, last = F.floor(F.col("start") / room), F.floor((F.col("start") + F.col("tokens") - 1) / room)
-    # Even windows hold the turns inside one stretch of ``room`` tokens, odd ones the turn across its end.
-    own = turns.select("conv_id", "start", "role", "text", opening.alias("opening"),
-                       (2 * first + (last > first).cast("int")).alias("window"), F.lit(False).alias("repeated"))
-    begins = own.groupBy("conv_id", "window").agg(F.min("start").alias("begin")).select(
-        F.col("conv_id").alias("c"), F.col("window").alias("w"), "begin")
-    recent = (own.filter(~F.col("opening"))
-              .withColumn("next", F.explode(F.sequence(F.col("window") + 1, F.col("window") + 4)))
-              .join(begins, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("next") == F.col("w"))
-                    & (F.col("start") + history >= F.col("begin")))
-              .select("conv_id", "start", "role", "text", F.col("next").alias("window"), F.lit(True).alias("repeated")))
+    left = F.greatest(F.lit(budget) - F.coalesce("system_tokens", F.lit(0)), F.lit(0))
+    room = left - F.least(F.lit(history), F.floor(left / 2))
+    stretch = F.greatest(F.floor(room / PIECES), F.lit(1))
+    first, last = F.floor(F.col("start") / stretch), F.floor((F.col("start") + F.greatest("tokens", F.lit(1)) - 1) / stretch)
+    # Even pieces hold the turns inside one stretch of tokens, odd ones the turn across its end.
+    own = _filled(turns.select("conv_id", "start", "role", "text", "tokens", opening.alias("opening"), room.alias("room"), left.alias("left"),
+                               (2 * first + (last > first).cast("int")).cast("bigint").alias("piece")))
+    own = own.withColumn("repeated", F.lit(False))
+    begins = own.groupBy("conv_id", "window").agg(
+        F.min("start").alias("begin"), F.least(F.lit(history), F.first("left") - F.sum("tokens")).alias("history")).select(
+        F.col("conv_id").alias("c"), F.col("window").alias("w"), "begin", "history")
+    order = Window.partitionBy("c").orderBy("w")
+    # History reaches back over few windows, as two neighbours together are longer than it.
+    later = begins.select("c", "w", F.array(*[F.lead(F.struct("w", "begin", "history"), k).over(order) for k in range(1, 5)]).alias("later"))
+    recent = (own.filter(~F.col("opening")).join(later, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("window") == F.col("w")))
+              .select("conv_id", "start", "role", "text", F.explode(F.filter(
+                  "later", lambda x: x.isNotNull() & (F.col("start") + x["history"] >= x["begin"]))).alias("next"))
+              .select("conv_id", "start", "role", "text", F.col("next.w").alias("window"), F.lit(True).alias("repeated")))
     kept = (begins.filter("begin > 0").join(system, F.col("c").eqNullSafe(F.col("s")))
             .select(F.col("c").alias("conv_id"), F.lit(0).cast("bigint").alias("start"), F.lit("system").alias("role"),
                     F.col("system_text").alias("text"), F.col("w").alias("window"), F.lit(True).alias("repeated")))
     head = F.concat(F.lit(HEAD), escape(F.col("role")), F.lit(HEAD_END))
-    rows = own.drop("opening").unionByName(recent).unionByName(kept).select(
+    rows = own.drop("opening", "tokens", "room", "left").unionByName(recent).unionByName(kept).select(
         "conv_id", "window", "start", "repeated", "role", head.alias("head"), escape(F.col("text")).alias("body"))
     before = Window.partitionBy("conv_id", "window").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     size = F.length("head") + F.length("body") + len(TURN_END)
