@@ -46,17 +46,20 @@ def listed_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     valid_from.
 
     Visits are looked up once per host and time, so repeated rows and hot hosts add
-    little.  A capture with a null or unreadable URL or no fetch time is not listed;
+    little; names without a dot, such as com, are only looked up if a list has such an entry.  A capture with a null or unreadable URL or no fetch time is not listed;
     repeated rows stay repeated; without captures there are no rows; other columns are
     ignored.
     """
     captures = captures.select("page_id", host(F.col("url")).alias("host"), F.col("fetched_at").cast("timestamp").alias("fetched_at"))
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    intervals = listed_intervals(entries)
+    shortest = 2 if intervals.filter("not contains(domain, '.')").isEmpty() else 1
+    suffixes = F.transform(F.sequence(F.lit(0), F.size(labels) - shortest),
+                           lambda i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
+    suffixes = F.when(F.size(labels) >= shortest, suffixes)
     visits = (captures.filter("host is not null and fetched_at is not null").select("host", "fetched_at").distinct()
               .select("host", "fetched_at", F.explode(suffixes).alias("domain")))
-    found = (visits.join(listed_intervals(entries), "domain")
+    found = (visits.join(intervals, "domain")
              .filter("fetched_at >= valid_from and (valid_to is null or fetched_at < valid_to)")
              .groupBy("host", "fetched_at")
              .agg(F.min(F.struct((-F.length("domain")).alias("n"), "list", "domain", "valid_from")).alias("entry")))
