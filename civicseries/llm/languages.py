@@ -66,7 +66,8 @@ def predicted(text: Column, learned: dict[str, bytes], margin: float = 0.01) ->
 
         def one(value: str | None) -> tuple[str, float, bool]:
             letters = plain(value)
-            if not letters or not names:
+            # Numbers such as ½ and ² are left, but are no letters.
+            if not any(map(str.isalpha, letters)) or not names:
                 return UNKNOWN, 0.0, False
             pieces = [letters[i:i + PIECE].encode() for i in range(0, len(letters), PIECE)]
             sizes = [sum(len(c.compress(p)) - e for p in pieces) for c, e in zip(coders, empty)]
