@@ -29,6 +29,10 @@ CONTEXT = re.compile(
 #: One of these is in every text that ASSIGN or CONTEXT can match, in lower case.
 HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
 
+#: What stands in a credential's place but only points to it: addresses, variables, settings and calls.
+REFERENCE = re.compile(r"(?:[a-z][a-z0-9+.-]*://[^\s:@/]*(?:[/?#:]|$)(?!.*@)|[$%{(<\[]{1,2}[A-Za-z_][\w.-]*[%})>\]]{0,2}[,;.]?$"
+                       r"|(?:[A-Za-z_]\w*\.)+[A-Za-z_]\w*(?:[(\[].*)?[,;]?$|[A-Za-z_]\w*\()", re.A)
+
 #: Words tried first when passwords are guessed, most common first.
 WORDS = """password qwerty admin welcome login secret letmein monkey dragon master sunshine princess
 football baseball shadow superman batman trustno hello freedom whatever charlie michael jordan
@@ -104,7 +108,8 @@ def find(text: str, words: dict[str, int], least: float) -> list[tuple[int, int,
     low = text.lower()
     if any(hint in low for hint in HINTS):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1], words) >= least]
+        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text)
+                  if not REFERENCE.match(m[1]) and guess_cost(m[1], words) >= least]
     return sorted(found)
 
 
@@ -113,7 +118,7 @@ def secret_spans(text: Column, words: list[str] | None = None, least: float = 10
 
     Kinds: ``assign`` (a value given to a credential name), ``access`` (access key ids),
     ``hex`` (long lower-case hexadecimal runs) and ``value``: what stands in a credential's
-    place and takes 10 ** ``least`` guesses or more.  ``words`` are the guesser's words,
+    place, is no address or name of a variable, and takes 10 ** ``least`` guesses or more.  ``words`` are the guesser's words,
     most common first.  A null or empty text has no secrets.
     """
     ranks = {w: k for k, w in reversed(list(enumerate(words or WORDS, 1)))}
