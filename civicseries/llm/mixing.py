@@ -90,9 +90,9 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
         "m_source", "m_block", F.struct("source_size", "target", "shards").alias("m_plan"))
     docs = docs.drop("mix")
     # As many rows as sources times blocks at most.
-    return (docs.join(F.broadcast(plan), docs["source"].eqNullSafe(F.col("m_source")) & (block == F.col("m_block")))
+    return (docs.join(F.broadcast(plan), docs["source"].eqNullSafe(plan["m_source"]) & (block == plan["m_block"]))
             .select(*(docs[c] for c in docs.columns), F.struct(
-                size.alias("size"), F.col("m_plan.source_size"), F.col("m_plan.target"), F.col("m_plan.shards")).alias("mix")))
+                size.alias("size"), *(plan["m_plan"][c].alias(c) for c in ("source_size", "target", "shards"))).alias("mix")))
 
 
 def mixed(docs: DataFrame, seed: int = 17, **options) -> DataFrame:

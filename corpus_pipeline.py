@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)``; its result is written as Parquet and read
 again as the next stage's documents, so a lost executor never costs more than one stage.
+Texts of any length are taken as a whole, an empty table passes through all stages, and
+columns beyond doc_id, text, lang and source are carried along as they are.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from civicseries.session import run_dir, table
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is told clearly; texts without letters go.
+    """Documents whose language is told clearly; null texts and those without letters go, repeated rows alike.
 
     Where no document has a language to learn from, none can be told, and all stay.
     """
@@ -27,25 +29,31 @@ def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, repeated rows among them; null and empty texts all stay."""
     prepare(spark)
     return near_copies.without_near_copies(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with their secrets replaced and their lengths renewed."""
+    """All documents, with their secrets replaced and their lengths renewed, if they have any; null texts stay null."""
     prepare(spark)
     clean = docs.withColumn("text", secrets.redacted(docs["text"]))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def weighted(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The sources in their target proportions, in training order; a document may come twice."""
+    """The sources in their target proportions, in training order; a document may come twice.
+
+    A null source is one of its own; null and empty texts have no size, and come as often as their block.
+    """
     return mixing.mixed(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """doc_id and token ids of every document, with the vocabulary in the folder ``TOKENIZER_DIR``."""
+    """doc_id and token ids of every document, with the vocabulary in the folder ``TOKENIZER_DIR``.
+
+    A null text has the ids of an empty one.
+    """
     prepare(spark)
     return pieces.encode(docs, pieces.read_model(spark, os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)))
 
