@@ -13,4 +13,7 @@ landed tables.  Nothing else in the package imports this one.
 * ``url_lists``      -- captures judged by the URL lists of their day.
 * ``pieces``         -- SentencePiece merge vocabularies.
 * ``quality``        -- line cleaning and document rejection.
+* ``vector_codes``   -- vectors as short codes, in whole numbers.
+* ``infilling``      -- fill-in-the-middle texts by a piece table.
+* ``toxicity``       -- toxic documents by subword vectors.
 """
