@@ -406,7 +406,8 @@ def with_defaults(cells: DataFrame, tuned: DataFrame) -> DataFrame:
         *POP, F.coalesce("lambda", "own").alias("lambda"), F.coalesce("phi", F.lit(DEFAULT_DAMPING)).alias("phi"))
 
 
-def _tuned_forecast(spark: SparkSession, data_dir: str, measure: str, horizon: int) -> DataFrame:
+def tuned_rates(spark: SparkSession, data_dir: str, measure: str | None = None, horizon: int = 30) -> DataFrame:
+    """Fitted and forecast rates of every population, or of one measure's, each with its best damping."""
     cells = _rate_cells(spark, data_dir, measure)
     params = argmin(damping_errors(cells), POP + ["lambda"], "phi")
     return forecast(cells, with_defaults(cells, params), horizon)
@@ -422,12 +423,12 @@ def tuned_fertility_forecast(spark: SparkSession, data_dir: str, horizon: int =
 
 def fertility_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
     """Age-specific fertility rates per region, fitted history and 30 years ahead."""
-    return _tuned_forecast(spark, data_dir, "fertility", horizon)
+    return tuned_rates(spark, data_dir, "fertility", horizon)
 
 
 def mortality_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
     """Death rates per region and sex from log rates, fitted history and 30 years ahead."""
-    return _tuned_forecast(spark, data_dir, "mortality", horizon)
+    return tuned_rates(spark, data_dir, "mortality", horizon)
 
 
 # ------------------------------------------------------------------ bands

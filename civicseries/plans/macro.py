@@ -121,3 +121,33 @@ def monthly_macro_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual macro values spread over months by the movement of the monthly activity index."""
     cells = _cells(spark, data_dir)
     return monthly_estimates_of(S.macro_long(cells), S.activity_index(cells))
+
+
+def real_values(annual: DataFrame, prices: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Annual macro values in constant prices and per inhabitant.
+
+    A region is the folder that holds a workbook.  ``price_index`` is the mean of its monthly
+    general price index over the fiscal year (July to June), without nulls and zeros;
+    real values are in prices of that index's base year.  Population is that of the fiscal
+    year's account; accounts that differ are averaged.  What lacks an index, a population
+    or a value is null, and its row stays.
+    """
+    region = F.regexp_extract("path", "([^/]*)/[^/]*$", 1).alias("region_code")
+    # Zeros are left out within the sums: a filter would reach cells that are no prices.
+    price = F.nullif("value", F.lit(0.0))
+    months = (prices.where("metric = 'indice_general'").groupBy(region, "date").agg(F.sum(price).alias("total"), F.count(price).alias("n")))
+    index = (months.groupBy("region_code", fiscal_year(F.col("date")).alias("fiscal_year"))
+             .agg(F.try_divide(F.sum("total"), F.sum("n")).alias("price_index")))
+    people = (accounts.where("grain = 'fiscal'").distinct().groupBy("region_code", "fiscal_year")
+              .agg(F.avg("population").alias("population")))
+    real = F.try_divide("value", "price_index") * 100
+    return (annual.select(region, "vintage", "metric", "fiscal_year", "value")
+            .join(index, ["region_code", "fiscal_year"], "left").join(people, ["region_code", "fiscal_year"], "left")
+            .select("region_code", "vintage", "metric", "fiscal_year", "value", "price_index", real.alias("real_value"),
+                    "population", F.try_divide(real, "population").alias("real_per_head")))
+
+
+def real_macro_per_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual macro values of every region in constant prices and per inhabitant."""
+    cells = _cells(spark, data_dir)
+    return real_values(S.macro_long(cells), S.price_long(cells), table(spark, data_dir, "population_accounts"))

@@ -100,3 +100,25 @@ def test_landed_months_add_up_to_their_years(spark, sf001):
     for r in macro.monthly_macro_estimates(spark, sf001).collect():
         sums.setdefault((r.path, r.metric, r.fiscal_year), []).append(r.value)
     assert len(sums) > 20 and all(len(v) == 12 and sum(v) == pytest.approx(annual[k], rel=1e-6, abs=1e-6) for k, v in sums.items())
+
+
+def test_real_values_per_head(spark):
+    annual = spark.createDataFrame([("d/r1/macro_b.xlsx", "b", "m", y, v) for y, v in ((2001, 50.0), (2002, 60.0), (2003, None), (2004, 5.0))]
+                                   + [("d/r2/macro_a.xlsx", "a", "m", 2001, 7.0)],
+                                   "path string, vintage string, metric string, fiscal_year int, value double")
+    prices = [(date(2000, 7, 1), 100.0), (date(2000, 12, 1), 0.0), (date(2001, 1, 1), None), (date(2001, 6, 1), 150.0), (date(2001, 7, 1), 200.0),
+              (date(2002, 7, 1), 80.0), (date(2003, 7, 1), 0.0)]
+    prices = spark.createDataFrame([("d/r1/precios.xlsx", "indice_general", d, v) for d, v in prices]
+                                   + [("d/r1/precios.xlsx", "otro", date(2000, 8, 1), 9.0)], "path string, metric string, date date, value double")
+    people = [("r1", "fiscal", 2001, 10.0), ("r1", "fiscal", 2001, 10.0), ("r1", "fiscal", 2001, 30.0), ("r1", "yearly", 2001, 1.0), ("r1", "fiscal", 2002, 0.0)]
+    people = spark.createDataFrame(people, "region_code string, grain string, fiscal_year int, population double")
+    got = {(r.region_code, r.fiscal_year): tuple(r)[4:] for r in macro.real_values(annual, prices, people).collect()}
+    assert got == {("r1", 2001): (50.0, 125.0, 40.0, 20.0, 2.0), ("r1", 2002): (60.0, 200.0, 30.0, 0.0, None), ("r1", 2003): (None, 80.0, None, None, None),
+                   ("r1", 2004): (5.0, None, None, None, None), ("r2", 2001): (7.0, None, None, None, None)}
+
+
+def test_landed_real_values_keep_every_row(spark, sf001):
+    rows = macro.real_macro_per_head(spark, sf001).toPandas()
+    assert len(rows) == macro.macro_series(spark, sf001).count()
+    full = rows.dropna()
+    assert len(full) > 50 and (full["real_per_head"] * full["population"] * full["price_index"] / 100).tolist() == pytest.approx(full["value"].tolist())
