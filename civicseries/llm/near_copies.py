@@ -2,8 +2,8 @@
 
 Two texts are linked when their sets of five-word shingles have a Jaccard similarity
 of 80 % or more.  Equal sets are joined once.  An inverted index over the rarest
-shingles of each set is searched in blocks: its lists are cut by set size, and entries
-whose position leaves too few shingles are skipped.  A set that is linked with the head
+shingles of each set is searched in blocks: its lists are cut by set size, and an entry's
+position tells which blocks hold no set that it could be linked with; these are skipped.  A set that is linked with the head
 of a list takes over the head's answers, its group, so lists are compared further only
 between sets of different groups.  Shingles and sets are told apart by 64-bit hashes.
 """
@@ -152,6 +152,16 @@ def _reachable(a: str, b: str) -> Column:
             & ((100 + PERCENT) * (1 + F.least(n - i, m - j)) >= PERCENT * (n + m)))
 
 
+def _largest_partner(n: Column, at: Column) -> Column:
+    """Size of the largest set with enough in common if the first common shingle is the ``at``-th of ``n``."""
+    return F.floor((100 + PERCENT) * (1 + n - at) / PERCENT) - n
+
+
+def _block(n: Column) -> Column:
+    """Block of an index list for sets of size ``n``; linked sets are at most two blocks apart."""
+    return F.floor(2 * F.log(n) / F.log(F.lit(100 / PERCENT)) + 1e-9)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (a, b) whose sets are similar enough."""
     left, right = (sets.select(F.col("key").alias(k), F.col("n").alias(f"n_{k}"), F.col("tokens").alias(f"t_{k}")) for k in "ab")
@@ -185,13 +195,14 @@ def similar_sets(docs: DataFrame) -> DataFrame:
                      .filter((F.col("e.root") != F.col("h.root")) & _reachable("e", "h"))
                      .select(F.col("h.key").alias("a"), F.col("e.key").alias("b")))
         else:
-            # Blocks of a list hold sets between powers of 1.25 in size: links stay within a block or reach the next.
-            band = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / PERCENT)) + 1e-9)
-            open_lists = entries.join(heads.select("token"), "token").select(
-                "token", band.alias("band"), F.struct("root", "key", "n", "at").alias("e"))
-            probes = open_lists.select("token", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("e").alias("p"))
-            pairs = (open_lists.join(probes, ["token", "band"])
-                     .filter((F.col("e.root") != F.col("p.root")) & _reachable("e", "p"))
+            # Each pair is sought by its smaller set, only in the blocks that its entry's position leaves within reach.
+            e = F.struct("root", "key", "n", "at")
+            open_lists = entries.join(heads.select("token"), "token")
+            largest = F.least(F.floor(100 * F.col("n") / PERCENT), _largest_partner(F.col("n"), F.col("at")))
+            probes = (open_lists.filter(largest >= F.col("n"))
+                      .select("token", F.explode(F.sequence(_block(F.col("n")), _block(largest))).alias("block"), e.alias("p")))
+            pairs = (open_lists.select("token", _block(F.col("n")).alias("block"), e.alias("e")).join(probes, ["token", "block"])
+                     .filter((F.struct("p.n", "p.key") < F.struct("e.n", "e.key")) & (F.col("e.root") != F.col("p.root")) & _reachable("e", "p"))
                      .select(F.col("p.key").alias("a"), F.col("e.key").alias("b")))
         found = checkpointed(_linked(pairs, sets))
         if turn and found.isEmpty():

@@ -2,7 +2,7 @@
 
 Text is cut where no piece can reach across; in each part an agenda of adjacent
 symbol pairs, ordered by score and then position, is worked off until no pair is a
-piece.  Parts recur, so workers remember them.
+piece.  Short parts recur, so workers remember them.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ SPACE = "▁"
 PART = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Parts that a worker remembers; it starts afresh when they are reached.
 REMEMBERED = 400_000
-#: Longest part whose agenda is a list: looking through it costs less than a heap.
+#: Longest part whose agenda is a list: looking through it costs less than a heap.  Longer ones are not remembered.
 SHORT = 48
 #: Score of a pair that is no piece.
 NEVER = float("inf")
@@ -104,10 +104,13 @@ class Encoder:
         except KeyError:
             if len(known) > REMEMBERED:
                 known.clear()
+            found = []
             for p in parts:
-                if p not in known:
-                    known[p] = self.part(p)
-            found = [known[p] for p in parts]
+                if (ids := known.get(p)) is None:
+                    ids = self.part(p)
+                    if len(p) <= SHORT:
+                        known[p] = ids
+                found.append(ids)
         return b"".join(found) + self.last
 
     def encode(self, text: str) -> list[int]:

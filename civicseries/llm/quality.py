@@ -18,8 +18,9 @@ from civicseries.session import table
 SYMBOLS = r"[#*$%&|<>]"
 #: Words in a window that is looked up for repeats.
 WINDOW = 8
-#: A finished line ends in one of these, closing quotes and brackets aside.
-LINE_END = r"""[.!?:;,…。！？]["'”’»)\]]*\s*$"""
+#: A finished line ends in one of these marks of any script, closing quotes and brackets aside:
+#: Latin, Chinese and Japanese, Arabic and Urdu, Devanagari, Armenian, Ethiopic, Khmer, Burmese, Tibetan.
+LINE_END = r"""[.!?:;,…。！？：；，、｡؟۔؛،।॥։።፧፨។៕၊။།༎]["'”’»›“)\]」』）】]*\s*$"""
 #: Phrases of page furniture.
 BOILERPLATE = (r"(?i)\b(cookies? policy|privacy policy|terms of (use|service)|all rights reserved|"
                r"enable javascript|sign in|log in|sign up|subscribe to our|skip to content|"
