@@ -90,3 +90,24 @@ def test_backtest_recovers_trend():
     phis = np.array([0.8, 0.9, 1.0])
     errs = K.backtest_errors(m, 0.0, phis, holdout=5)
     assert np.argmin(errs) == 2
+
+
+def test_series_fitted_together_get_the_fits_they_get_alone():
+    rng = np.random.default_rng(5)
+    line = np.arange(24) / 50
+    # Many smoothings fit a straight line and a constant equally well.
+    series = np.vstack([rng.normal(size=(6, 24)), 0.1 * rng.normal(size=(6, 24)).cumsum(axis=1), line, np.ones(24)])
+    phis = np.array([0.8, 0.93, 1.0])
+    together = K.fit_damped_many(series, phis)
+    for i, y in enumerate(series):
+        for many, alone in zip(together, K.fit_damped(y, phis)):
+            assert np.array_equal(many[i], alone)
+
+
+def test_backtests_made_together_match_single_ones():
+    rng = np.random.default_rng(6)
+    phis = np.array([0.85, 0.95])
+    rates = [np.exp(-3 + 0.1 * rng.normal(size=(7, n)).cumsum(axis=1)) for n in (25, 30, 25)]
+    cases = [(m[:, :-5], power, m[:, -5:]) for m in rates for power in (0.1, 0.6)]
+    single = [K.backtest_errors(m, power, phis) for m in rates for power in (0.1, 0.6)]
+    assert all(np.array_equal(a, b) for a, b in zip(K.holdout_errors(cases, phis), single))
