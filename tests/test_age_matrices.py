@@ -36,3 +36,10 @@ def test_named_year_column_and_bad_values(spark):
     _write(bad, "m.csv", "year,0-4\n1999,n/a\n")
     with pytest.raises(Exception):
         read_age_matrix(spark, bad).collect()
+
+
+def test_matrices_of_one_file_are_told_apart_by_keys(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(root, "m.csv", 'region,year,0-4,5-9\n"a ""b""",1999,1.5,2.5\nc,1999,,3.5\n')
+    got = sorted((r.region, r.year, r.age, r.value) for r in read_age_matrix(spark, root, keys=["region"]).collect())
+    assert got == [('a "b"', 1999, 0, 1.5), ('a "b"', 1999, 1, 2.5), ("c", 1999, 1, 3.5)]
