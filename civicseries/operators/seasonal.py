@@ -38,17 +38,17 @@ def local_lines(n: int, window: int, beyond: int = 0) -> np.ndarray:
 
 
 def _averages(values: np.ndarray, n: int) -> np.ndarray:
-    total = np.cumsum(np.append(0.0, values))
+    total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0)])
     return (total[n:] - total[:-n]) / n
 
 
 def decompose(values: np.ndarray, passes: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """Trend and seasonal part of monthly values without gaps, two years or more."""
+    """Trend and seasonal part of monthly values without gaps, two years or more; of one series, or one per column."""
     n = len(values)
-    trend, seasonal = np.zeros(n), np.zeros(n)
+    trend, seasonal = np.zeros(values.shape), np.zeros(values.shape)
     for _ in range(passes):
         rest = values - trend
-        cycle = np.empty(n + 2 * YEAR)
+        cycle = np.empty((n + 2 * YEAR, *values.shape[1:]))
         for month in range(YEAR):
             own = rest[month::YEAR]
             cycle[month::YEAR] = local_lines(len(own), SEASONAL, 1) @ own

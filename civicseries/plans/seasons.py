@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicseries.operators.seasonal import YEAR, breaks, decompose
@@ -23,6 +24,37 @@ def _number(month: pd.Series) -> np.ndarray:
     return (month.dt.year * YEAR + month.dt.month).to_numpy()
 
 
+#: Series handled at once by a task; bounds its memory.
+SERIES_TOGETHER = 500
+
+
+def _by_series(months: DataFrame, value: str) -> DataFrame:
+    """One row per series: its months in order, as whole numbers, and their values.
+
+    Series of one length follow each other in a task, as they share most of their work.
+    """
+    at = (F.year("month") * YEAR + F.month("month") - 1).alias("at")
+    listed = (spread(months.select(*KEYS, at, F.col(value).alias("value")), KEYS).groupBy(*KEYS)
+              .agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("m")))
+    return (listed.select(*KEYS, F.col("m.at").alias("at"), F.col("m.value").alias("value"))
+            .sortWithinPartitions(F.size("at"), F.element_at("at", 1)))
+
+
+def _together(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in frames:
+        for start in range(0, len(rows), SERIES_TOGETHER):
+            yield rows.iloc[start:start + SERIES_TOGETHER].reset_index(drop=True)
+
+
+def _repeated_keys(rows: pd.DataFrame, times: list[int]) -> pd.DataFrame:
+    return rows.loc[np.repeat(np.arange(len(rows)), times), KEYS].reset_index(drop=True)
+
+
+def _month(at: str) -> Column:
+    """The first day of a month given as a whole number."""
+    return F.make_date(F.floor(F.col(at) / YEAR).cast("int"), F.pmod(F.col(at), F.lit(YEAR)) + 1, F.lit(1))
+
+
 def adjusted(series: DataFrame) -> DataFrame:
     """Trend, seasonal part and remainder of every series in a table like the series store.
 
@@ -32,19 +64,29 @@ def adjusted(series: DataFrame) -> DataFrame:
     months = (series.groupBy(*KEYS, F.trunc("date", "month").alias("month")).agg(F.avg("value").alias("value"))
               .where(F.col("value").isNotNull()))
 
-    def parts(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("month")
-        at = _number(rows["month"])
-        at = at - at[0]
-        trend = seasonal = np.full(len(rows), np.nan)
-        if at[-1] + 1 >= 2 * YEAR:
-            trend, seasonal = (p[at] for p in decompose(np.interp(np.arange(at[-1] + 1), at, rows["value"])))
-        return rows.assign(trend=trend, seasonal=seasonal, remainder=rows["value"] - trend - seasonal, adjusted=rows["value"] - seasonal)
-
-    numbers = ["value", "trend", "seasonal", "remainder", "adjusted"]
-    out = spread(months, KEYS).groupBy(*KEYS).applyInPandas(parts, f"{_KEYS}, month date, " + ", ".join(f"{c} double" for c in numbers))
+    def parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _together(frames):
+            since = [at - at[0] for at in rows["at"]]
+            trend, seasonal = ([np.full(len(at), np.nan) for at in since] for _ in range(2))
+            by_length = {}
+            for i, at in enumerate(since):
+                by_length.setdefault(at[-1] + 1, []).append(i)
+            for n, members in by_length.items():
+                if n < 2 * YEAR:
+                    continue
+                whole = np.column_stack([np.interp(np.arange(n), since[i], rows["value"][i]) for i in members])
+                for i, t, s in zip(members, *(p.T for p in decompose(whole))):
+                    trend[i], seasonal[i] = t[since[i]], s[since[i]]
+            out = _repeated_keys(rows, [len(at) for at in since])
+            out["at"], out["value"] = np.concatenate(rows["at"]), np.concatenate(rows["value"])
+            out["trend"], out["seasonal"] = np.concatenate(trend), np.concatenate(seasonal)
+            yield out
+
+    out = _by_series(months, "value").mapInPandas(parts, f"{_KEYS}, at int, value double, trend double, seasonal double")
+    numbers = {"value": F.col("value"), "trend": F.col("trend"), "seasonal": F.col("seasonal"),
+               "remainder": F.col("value") - F.col("trend") - F.col("seasonal"), "adjusted": F.col("value") - F.col("seasonal")}
     # pandas marks a missing number as NaN.
-    return out.select(*KEYS, "month", *[F.nanvl(c, F.lit(None)).alias(c) for c in numbers])
+    return out.select(*KEYS, _month("at").alias("month"), *[F.nanvl(c, F.lit(None)).alias(name) for name, c in numbers.items()])
 
 
 def course_changes(months: DataFrame) -> DataFrame:

@@ -82,6 +82,12 @@ def test_breaks_match_all_segmentations(seed):
     assert got == [b for b, _, _ in S.breaks(month, -1e6 * (y + 7 * month), shortest=5)]
 
 
+def test_many_series_are_taken_apart_like_each_alone():
+    values = np.random.default_rng(6).standard_normal((75, 9)).cumsum(axis=0)
+    for together, alone in zip(S.decompose(values), zip(*(S.decompose(v) for v in values.T))):
+        assert np.allclose(together.T, alone, rtol=0, atol=1e-10)
+
+
 def test_series_with_gaps_short_series_and_a_jump(spark):
     rng = np.random.default_rng(1)
     month = [date(2000 + k // 12, k % 12 + 1, 15) for k in range(120)]
