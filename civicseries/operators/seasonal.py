@@ -6,6 +6,7 @@ built once for all series of that length.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -105,6 +106,73 @@ def breaks(month: np.ndarray, values: np.ndarray, shortest: int = YEAR, weight:
         best[end] = least
         lost = starts[total - penalty > least + 1e-6 * (1 + abs(least))]
         retired[lost] = np.minimum(retired[lost], end + shortest)
-    edges = [0, *paths[n], n]
+    return _levels(month, values, paths[n])
+
+
+def _levels(month: np.ndarray, values: np.ndarray, cuts: Sequence[int]) -> list[tuple[int, float, float]]:
+    edges = [0, *cuts, len(values)]
     return [(b, _line(month[a:b], values[a:b], month[b]), _line(month[b:c], values[b:c], month[b]))
             for a, b, c in zip(edges, edges[1:], edges[2:])]
+
+
+#: Series whose breaks are sought together; keeps the working arrays near cache size.
+SERIES_BLOCK = 64
+
+
+def breaks_many(series: Sequence[tuple[np.ndarray, np.ndarray]], shortest: int = YEAR,
+                weight: float = 3.0) -> list[list[tuple[int, float, float]]]:
+    """``breaks`` of many series, each given by its months and values; quickest with series of like length side by side.
+
+    A series with two equally good segmentations of any beginning is left to ``breaks``, which orders them.
+    """
+    found = [[] for _ in series]
+    noisy = [i for i, (month, values) in enumerate(series) if len(values) >= 2 * shortest and noise(month, values)]
+    for start in range(0, len(noisy), SERIES_BLOCK):
+        members = noisy[start:start + SERIES_BLOCK]
+        before, tied = _last_cuts([series[i] for i in members], shortest, weight)
+        for j, i in enumerate(members):
+            month, values = series[i]
+            if tied[j]:
+                found[i] = breaks(month, values, shortest, weight)
+                continue
+            cuts, end = [], before[len(values), j]
+            while end:
+                cuts.insert(0, int(end))
+                end = before[end, j]
+            found[i] = _levels(month, values, cuts)
+    return found
+
+
+def _last_cuts(series: Sequence[tuple[np.ndarray, np.ndarray]], shortest: int, weight: float) -> tuple[np.ndarray, np.ndarray]:
+    """The last cut in the best segmentation of the first 0, 1, ... values of each series, and which series have ties.
+
+    Shorter series are filled up at their end, which changes nothing before it.
+    """
+    lengths = np.array([len(values) for _, values in series])
+    n, count = lengths.max(), len(series)
+    x, y = np.tile(np.arange(n, dtype=float)[:, None], count), np.zeros((n, count))
+    penalty = np.empty(count)
+    for j, (month, values) in enumerate(series):
+        own = (month - month.mean()) / YEAR
+        rest = values - values.mean()
+        rest = rest - (own * rest).sum() / (own * own).sum() * own
+        scale = (rest * rest).mean() or 1.0
+        x[:len(own), j], y[:len(own), j] = own, rest / np.sqrt(scale)
+        penalty[j] = weight * noise(month, values) * np.log(len(own)) / scale
+    sx, sy, sxx, sxy, syy = (np.concatenate([np.zeros((1, count)), np.cumsum(s, axis=0)]) for s in (x, y, x * x, x * y, y * y))
+    best = np.full((n + 1, count), np.inf)
+    best[0] = -penalty
+    before = np.zeros((n + 1, count), dtype=int)
+    tied = np.zeros(count, dtype=bool)
+    for end in range(shortest, n + 1):
+        # A segment starts at the first value or after at least one whole segment.
+        later = slice(shortest, max(end - shortest + 1, shortest))
+        m = end - np.append(0, np.arange(later.start, later.stop))[:, None]
+        dx, dy, dxx, dxy, dyy = (s[end] - np.concatenate([s[:1], s[later]]) for s in (sx, sy, sxx, sxy, syy))
+        away = dyy - dy * dy / m - (dxy - dx * dy / m) ** 2 / (dxx - dx * dx / m)
+        total = np.concatenate([best[:1], best[later]]) + np.maximum(away, 0) + penalty
+        at = total.argmin(axis=0)
+        best[end], before[end] = total[at, np.arange(count)], np.where(at, at + shortest - 1, 0)
+        near = best[end] + 1e-9 * (1 + np.abs(best[end]))
+        tied |= (np.count_nonzero(total <= near, axis=0) > 1) & (end <= lengths)
+    return before, tied

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicseries.operators.seasonal import YEAR, breaks, decompose
+from civicseries.operators.seasonal import YEAR, breaks_many, decompose
 from civicseries.plans.series import DATASETS, SERIES, dataset_series
 from civicseries.session import spread
 
@@ -18,12 +18,6 @@ KEYS = ["dataset", "source", "metric"]
 _KEYS = "dataset string, source string, metric string"
 
 
-def _number(month: pd.Series) -> np.ndarray:
-    """Months as whole numbers in a row."""
-    month = pd.to_datetime(month)
-    return (month.dt.year * YEAR + month.dt.month).to_numpy()
-
-
 #: Series handled at once by a task; bounds its memory.
 SERIES_TOGETHER = 500
 
@@ -92,14 +86,16 @@ def adjusted(series: DataFrame) -> DataFrame:
 def course_changes(months: DataFrame) -> DataFrame:
     """Months at which a series (keys, month, adjusted) leaves its straight line for another, with both lines' values there."""
 
-    def found(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("month").reset_index(drop=True)
-        cuts = breaks(_number(rows["month"]), rows["adjusted"].to_numpy(dtype=float))
-        at = rows.iloc[[c[0] for c in cuts]]
-        return at[KEYS].assign(break_month=at["month"], level_before=[c[1] for c in cuts], level_after=[c[2] for c in cuts])
-
-    rows = months.select(*KEYS, "month", "adjusted").where(F.col("adjusted").isNotNull())
-    return spread(rows, KEYS).groupBy(*KEYS).applyInPandas(found, f"{_KEYS}, break_month date, level_before double, level_after double")
+    def found(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _together(frames):
+            cuts = breaks_many([(at - at[0], values) for at, values in zip(rows["at"], rows["value"])])
+            out = _repeated_keys(rows, [len(c) for c in cuts])
+            flat = [(rows["at"][i][b], before, after) for i, c in enumerate(cuts) for b, before, after in c]
+            yield out.join(pd.DataFrame(flat, columns=["at", "level_before", "level_after"]))
+
+    rows = _by_series(months.where(F.col("adjusted").isNotNull()), "adjusted")
+    out = rows.mapInPandas(found, f"{_KEYS}, at int, level_before double, level_after double")
+    return out.select(*KEYS, _month("at").alias("break_month"), "level_before", "level_after")
 
 
 def _all_series(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:

@@ -82,6 +82,23 @@ def test_breaks_match_all_segmentations(seed):
     assert got == [b for b, _, _ in S.breaks(month, -1e6 * (y + 7 * month), shortest=5)]
 
 
+def test_many_series_are_split_like_each_alone(monkeypatch):
+    rng = np.random.default_rng(5)
+    series = []
+    for n in rng.integers(3, 90, 80):
+        month = np.sort(rng.choice(100, n, replace=False))
+        series.append((month, rng.standard_normal(n) + 6 * (month > 40) + 0.5 * np.maximum(month - 70, 0)))
+    # Equal halves around a value make equally good cuts.
+    even = np.arange(49)
+    series += [(even, np.where(even < 24, 0.0, np.where(even > 24, 2.0, 1.0)) + 0.0), (even, np.zeros(49))]
+    alone = [S.breaks(month, values) for month, values in series]
+    assert sum(map(len, alone)) > 40
+    singly = []
+    monkeypatch.setattr(S, "breaks", lambda *a, one=S.breaks: singly.append(a) or one(*a))
+    assert S.breaks_many(series) == alone
+    assert len(singly) <= 1
+
+
 def test_many_series_are_taken_apart_like_each_alone():
     values = np.random.default_rng(6).standard_normal((75, 9)).cumsum(axis=0)
     for together, alone in zip(S.decompose(values), zip(*(S.decompose(v) for v in values.T))):
