@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicseries.functions.amounts import award_amount, award_amount_ok, iso_date
+from civicseries.session import checkpointed
 
 TEXT_COLUMNS = [
     "assistance_transaction_unique_key", "award_id_fain", "modification_number", "action_date",
@@ -47,6 +48,10 @@ RAW_SCHEMA = T.StructType(
 )
 
 DIGEST = "_row_digest"
+# A 64-bit hash of the landed row: equal for equal rows, and rarely for others.
+MARK = "_row_mark"
+# Hashes of repeated rows that each executor may hold at once.
+REPEATS_HELD = 4_000_000
 # Free-text columns that run to thousands of characters.
 LONG_TEXT = {"award_description"}
 
@@ -79,6 +84,21 @@ def _typed_projection(columns: list[str]) -> list[Column]:
     return out
 
 
+def _once_each(rows: DataFrame, columns: list[Column | str]) -> DataFrame:
+    """``columns`` (with the digest) of every distinct landed row; few rows are shuffled.
+
+    Equal rows have equal 64-bit hashes, so a first pass sends only hashes and finds those
+    met more than once.  Rows with any other hash stay where they are read; the rest are
+    compared by digest.  With more than ``REPEATS_HELD`` such hashes all rows are.
+    """
+    marked = rows.withColumn(MARK, F.xxhash64(*RAW_SCHEMA.fieldNames()))
+    repeated = checkpointed(marked.groupBy(MARK).count().where(F.col("count") > 1).select(MARK))
+    if repeated.count() > REPEATS_HELD:
+        return rows.select(*columns).dropDuplicates([DIGEST])
+    single = marked.join(F.broadcast(repeated), MARK, "left_anti").select(*columns)
+    return single.unionByName(marked.join(F.broadcast(repeated), MARK, "left_semi").select(*columns).dropDuplicates([DIGEST]))
+
+
 def valid_awards(raw: DataFrame, columns: list[str] | None = None, distinct: bool = True,
                  keep_digest: bool = False) -> DataFrame:
     """Distinct valid award rows, typed, restricted to ``columns`` (default all).
@@ -93,12 +113,11 @@ def valid_awards(raw: DataFrame, columns: list[str] | None = None, distinct: boo
     if distinct:
         wanted = set(columns) | {"action_date", "federal_action_obligation"}
         keep = [c for c in RAW_SCHEMA.fieldNames() if c in wanted]
-        checked = checked.select(*keep, row_digest(raw).alias(DIGEST))
+        narrow = [*keep, row_digest(raw).alias(DIGEST)]
         # Equal digests mean equal rows, so a narrow projection is de-duplicated by
         # grouping on digest and kept columns: a hash aggregate that combines map-side.
-        # Keeping the first of each digest instead sorts every row, which only pays off
-        # when the long description rides along and would otherwise be a grouping key.
-        checked = checked.dropDuplicates([DIGEST]) if LONG_TEXT & wanted else checked.distinct()
+        # With the long description, sending every row would cost more than reading twice.
+        checked = _once_each(checked, narrow) if LONG_TEXT & wanted else checked.select(*narrow).distinct()
     elif keep_digest:
         checked = checked.withColumn(DIGEST, row_digest(raw))
     return checked.select(*_typed_projection(columns), *([F.col(DIGEST)] if keep_digest else []))
@@ -121,10 +140,9 @@ def ingest_awards(raw: DataFrame, store_path: str, quarantine_path: str) -> None
     a stream of later extracts can continue into the same store.
 
     Partitions are overwritten dynamically, so a rerun over the same input
-    leaves the store unchanged and other years untouched.  The write follows
-    the de-duplicating shuffle, which spreads rows evenly by digest; each task
-    writes one file per fiscal year it holds, so no year, however large, is
-    funnelled through a single task.
+    leaves the store unchanged and other years untouched.  Rows are written by
+    the tasks that read them, one file per fiscal year and task, so no year,
+    however large, is funnelled through a single task.
     """
     (valid_awards(raw, keep_digest=True)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -290,6 +290,22 @@ def test_append_years_restart_adds_nothing(spark, sf001, tmp_path):
     assert spark.read.parquet(store).count() == valid_awards(raw).count()
 
 
+@pytest.mark.parametrize("held", [0, 100])
+def test_only_rows_with_repeats_are_shuffled(spark, monkeypatch, held):
+    from civicseries.sources import awards as A
+    monkeypatch.setattr(A, "REPEATS_HELD", held)
+    # Rows made up for this test; the hashes of a null before and after a text are the same.
+    blank = dict.fromkeys(A.TYPED_COLUMNS)
+    rows = [{**blank, "assistance_transaction_unique_key": str(k), "fiscal_year": 2020} for k in range(20)]
+    rows += [{**blank, "recipient_name": "a"}, {**blank, "recipient_uei": "a"}] + rows[:3] * 2
+    out = A.valid_awards(spark.createDataFrame([tuple(r[c] for c in A.RAW_SCHEMA.fieldNames()) for r in rows], A.RAW_SCHEMA))
+    assert sorted(map(str, out.collect())) == sorted({str(r) for r in out.collect()}) and out.count() == 22
+    if held:
+        plan = out._jdf.queryExecution().sparkPlan().toString()
+        above, rest = plan.split("LeftAnti", 1)
+        assert "Union" in above and "Aggregate" not in above and "Aggregate" in rest
+
+
 def test_append_years_keeps_a_batch_loaded_store(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
     from civicseries.sources.awards import ingest_awards
