@@ -306,6 +306,19 @@ def test_only_rows_with_repeats_are_shuffled(spark, monkeypatch, held):
         assert "Union" in above and "Aggregate" not in above and "Aggregate" in rest
 
 
+def test_append_years_counts_repeated_rows_once(spark, tmp_path, monkeypatch):
+    from civicseries.sources import awards as A
+    # Rows made up for this test.
+    rows = [tuple(str(k) if c == "award_id_fain" else 2020 + k % 2 if c == "fiscal_year" else None
+                  for c in A.RAW_SCHEMA.fieldNames()) for k in range(10)]
+    compared = []
+    monkeypatch.setattr(A, "_once_each", lambda *a, one=A._once_each: compared.append(a) or one(*a))
+    raw, store = spark.createDataFrame(rows + rows[:4], A.RAW_SCHEMA), str(tmp_path / "store")
+    assert append_new_years(raw, store) == [2020, 2021] and append_new_years(raw, store) == []
+    assert len(compared) == 1
+    assert {tuple(r) for r in spark.read.parquet(store).groupBy("fiscal_year").count().collect()} == {(2020, 5), (2021, 5)}
+
+
 def test_append_years_keeps_a_batch_loaded_store(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
     from civicseries.sources.awards import ingest_awards
