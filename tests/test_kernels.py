@@ -111,3 +111,15 @@ def test_backtests_made_together_match_single_ones():
     cases = [(m[:, :-5], power, m[:, -5:]) for m in rates for power in (0.1, 0.6)]
     single = [K.backtest_errors(m, power, phis) for m in rates for power in (0.1, 0.6)]
     assert all(np.array_equal(a, b) for a, b in zip(K.holdout_errors(cases, phis), single))
+
+
+def test_many_matrices_are_smoothed_like_each_alone(monkeypatch):
+    rng = np.random.default_rng(8)
+    cases = [(rng.uniform(0.001, 0.2, (ages, years)), power)
+             for ages, years, power in [(8, 28, 0.2), (8, 20, 1.0), (25, 28, 0.0), (8, 28, 0.5), (25, 9, 0.3)]]
+    alone = [K.prepare(m, power, 0.2) for m, power in cases]
+    calls = []
+    monkeypatch.setattr(K, "lowess", lambda *a, one=K.lowess: calls.append(a) or one(*a))
+    for got, want in zip(K.prepare_many(cases, 0.2), alone, strict=True):
+        assert np.array_equal(got, want)
+    assert len(calls) == 2
