@@ -13,6 +13,7 @@ from civicseries.functions.periods import check_grain, period_label, fiscal_year
 from civicseries.operators.fill import fill_months
 from civicseries.session import run_dir, table
 from civicseries.sources import ledger as L
+from civicseries.sources.store import open_folders
 
 log = logging.getLogger(__name__)
 
@@ -70,8 +71,9 @@ def load_ledger(ledger: DataFrame, labels: DataFrame, out_dir: str, on_drift: st
         if on_drift == "raise":
             raise ValueError(message)
         log.warning(message)
-    (L.labelled_accounts(ledger, labels)
-        .write.mode("overwrite").partitionBy("side").parquet(accounts))
+    with open_folders(drift.sparkSession):
+        (L.labelled_accounts(ledger, labels)
+            .write.mode("overwrite").partitionBy("side").parquet(accounts))
     L.dedupe_labels(labels).coalesce(1).write.mode("overwrite").option("header", True).csv(paths["labels_csv"])
     return paths
 

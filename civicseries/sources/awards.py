@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from civicseries.functions.amounts import award_amount, award_amount_ok, iso_date
 from civicseries.session import checkpointed
+from civicseries.sources.store import open_folders
 
 TEXT_COLUMNS = [
     "assistance_transaction_unique_key", "award_id_fain", "modification_number", "action_date",
@@ -144,12 +145,13 @@ def ingest_awards(raw: DataFrame, store_path: str, quarantine_path: str) -> None
     the tasks that read them, one file per fiscal year and task, so no year,
     however large, is funnelled through a single task.
     """
-    (valid_awards(raw, keep_digest=True)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("fiscal_year").parquet(store_path))
-    (invalid_awards(raw).withColumn(DIGEST, row_digest(raw))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("fiscal_year").parquet(quarantine_path))
+    with open_folders(raw.sparkSession):
+        (valid_awards(raw, keep_digest=True)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("fiscal_year").parquet(store_path))
+        (invalid_awards(raw).withColumn(DIGEST, row_digest(raw))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("fiscal_year").parquet(quarantine_path))
 
 
 def read_award_store(spark: SparkSession, store_path: str) -> DataFrame:
@@ -170,9 +172,10 @@ def append_new_years(raw: DataFrame, store_path: str) -> list[int]:
     stored = _stored_years(spark, store_path)
     pending = [y for y in years if y not in stored]
     if pending:
-        (valid_awards(raw.where(F.col("fiscal_year").isin(pending)), keep_digest=True)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("fiscal_year").parquet(store_path))
+        with open_folders(spark):
+            (valid_awards(raw.where(F.col("fiscal_year").isin(pending)), keep_digest=True)
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("fiscal_year").parquet(store_path))
     return pending
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicseries.sources.store import open_folders
+
 #: Quotes are doubled inside quoted text; line breaks and outer spaces belong to the text.
 CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -29,8 +31,9 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
 
 def load_extract(spark: SparkSession, path: str, store: str) -> None:
     """Write an extract's fiscal years to the store, replacing these years if they are there already."""
-    (read_extract(spark, path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("fiscal_year").parquet(store))
+    with open_folders(spark):
+        (read_extract(spark, path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("fiscal_year").parquet(store))
 
 
 def read_extracts(spark: SparkSession, store: str) -> DataFrame:

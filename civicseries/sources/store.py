@@ -2,8 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Partition folders that one task writes to at once.
+OPEN_FOLDERS = 32
+
+
+@contextmanager
+def open_folders(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes inside put each row into its folder as it comes.
+
+    By default every task sorts its whole rows by folder first, which spills once they
+    outgrow its memory.  A task that meets more than ``OPEN_FOLDERS`` folders still sorts
+    the rest of its rows.  A number that the session sets itself is kept.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    if before == "0":
+        spark.conf.set(setting, str(OPEN_FOLDERS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -36,7 +60,8 @@ def load_if_empty(df: DataFrame, path: str, refresh: bool = False,
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        with open_folders(spark):
+            writer.parquet(path)
     return spark.read.parquet(path)
 
 

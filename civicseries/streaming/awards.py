@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from civicseries.sources.awards import (
     DIGEST, RAW_SCHEMA, TYPED_COLUMNS, invalid_awards, row_digest, valid_awards,
 )
-from civicseries.sources.store import path_exists
+from civicseries.sources.store import open_folders, path_exists
 
 
 def _new_rows(rows: DataFrame, store: str, keys: list[str], years: list[int]) -> DataFrame:
@@ -41,10 +41,11 @@ def write_batch(batch: DataFrame, store: str, quarantine: str) -> None:
     typed = valid_awards(batch.withColumn(DIGEST, row_digest(batch)), TYPED_COLUMNS + [DIGEST],
                          distinct=False).dropDuplicates([DIGEST])
     fresh = _new_rows(typed, store, ["fiscal_year", DIGEST], years)
-    fresh.write.mode("append").partitionBy("fiscal_year").parquet(store)
     bad = invalid_awards(batch).withColumn(DIGEST, row_digest(batch)).dropDuplicates([DIGEST])
-    _new_rows(bad, quarantine, ["fiscal_year", DIGEST], years).write.mode("append") \
-        .partitionBy("fiscal_year").parquet(quarantine)
+    with open_folders(batch.sparkSession):
+        fresh.write.mode("append").partitionBy("fiscal_year").parquet(store)
+        _new_rows(bad, quarantine, ["fiscal_year", DIGEST], years).write.mode("append") \
+            .partitionBy("fiscal_year").parquet(quarantine)
 
 
 def run_stream(spark: SparkSession, source_dir: str, glob: str, store: str, quarantine: str,
