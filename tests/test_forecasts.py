@@ -64,6 +64,7 @@ def test_tuning_finds_the_best_power_and_leaves_no_cache(spark, data_dir, monkey
     rates = np.array([[round(root_line(a, y) * 1000.0, 12) / 1000.0 for y in YEARS] for a in AGES])
     errors = {float(p): K.backtest_errors(rates, p, D.PHI_GRID) for p in powers}
     power = min(errors, key=lambda p: errors[p].mean())
+    spark.catalog.clearCache()  # what other tests left
     best = D.tune_power_and_damping(spark, data_dir).collect()
     assert [(r.region_code, r["lambda"], r.phi) for r in best] == [("full", power, D.PHI_GRID[errors[power].argmin()])]
     assert best[0].mean_mse == pytest.approx(errors[power].mean()) and best[0].mse == pytest.approx(errors[power].min())
